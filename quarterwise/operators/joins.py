@@ -1,0 +1,29 @@
+"""Join helpers shared by the reconciliation operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.  Pay-code
+# mappings are a few hundred rows; the bound keeps a mistaken input (say, a
+# fact table passed as the mapping) from being broadcast.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap however
+    large the input is.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is proven small, else leave it to a shuffle join.
+
+    Beyond the bound Spark plans a sort-merge join, and adaptive execution
+    splits skewed keys at run time.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
