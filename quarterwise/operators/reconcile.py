@@ -151,37 +151,54 @@ def payable_lines(
     )
 
 
-def ote_multiplicity(pay_codes: DataFrame, treatment: str = TREATMENT_COLUMN) -> DataFrame:
+def ote_multiplicity(
+    pay_codes: DataFrame, treatment: str = TREATMENT_COLUMN, scope: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per code with OTE mappings, with how many OTE mappings it has.
 
     A line paired with ``k`` OTE mappings counts ``k`` times; joining with
     this table and scaling by ``k`` gives the same exact sums as the paired
-    rows while keeping the join output one row per line.
+    rows while keeping the join output one row per line.  ``scope`` names
+    columns (such as a workbook path) within which codes are matched.
     """
     return (
         ote_filter(pay_codes, treatment)
-        .groupBy("pay_code")
+        .groupBy(*scope, "pay_code")
         .agg(F.count(F.lit(1)).cast("int").alias("ote_mappings"))
     )
 
 
+def _code_match(lines: DataFrame, codes: DataFrame, scope: tuple[str, ...]) -> Column:
+    """Exact code equality, null matching null, within equal ``scope`` columns."""
+    cond = lines["code"].eqNullSafe(codes["pay_code"])
+    for c in scope:
+        cond = cond & (lines[c] == codes[c])
+    return cond
+
+
 # ---------------------------------------------------------------------------
 # Aggregations
 # ---------------------------------------------------------------------------
 
 
-def _earned_lines(
+def earned_lines(
     payslips: DataFrame,
     pay_codes: DataFrame,
     rate: Decimal | str | float,
     treatment: str,
+    scope: tuple[str, ...] = (),
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """OTE lines scaled by their mapping count, with period and priced amount."""
+    """OTE lines scaled by their mapping count, with period and priced amount.
+
+    ``extra`` names further columns carried through (for example ``pay_code``).
+    """
     require_columns(payslips, "payslips")
-    codes = maybe_broadcast(ote_multiplicity(pay_codes, treatment))
-    joined = payslips.select("employee_code", "code", "amount", "end").join(
-        codes, F.col("code").eqNullSafe(codes["pay_code"]), "inner"
-    )
+    codes = maybe_broadcast(ote_multiplicity(pay_codes, treatment, scope))
+    lines = payslips.select(*scope, "employee_code", "code", "amount", "end")
+    joined = lines.join(codes, _code_match(lines, codes, scope), "inner")
+    for c in scope:
+        joined = joined.drop(codes[c])
     d = _fail_unless(
         periods.parse_period_end("end"),
         "pay period end of an OTE line does not parse as Y-M-D: ",
@@ -189,6 +206,9 @@ def _earned_lines(
     )
     amount = F.col("amount") * F.col("ote_mappings")
     return joined.select(
+        *scope,
+        *extra,
+        "ote_mappings",
         "employee_code",
         periods.calendar_year(d).alias("year"),
         periods.calendar_quarter(d).alias("quarter"),
@@ -203,17 +223,18 @@ def sum_payable(
     rate: Decimal | str | float = money.DEFAULT_RATE,
     treatment: str = TREATMENT_COLUMN,
     drop_null_employee: bool = True,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """Exact sums of OTE ``amount`` and ``super_payable`` per employee, year and quarter.
 
     With ``drop_null_employee=False`` the null-employee group is kept, so
     that its lines still pass the date check; the caller drops it later.
     """
-    lines = _earned_lines(payslips, pay_codes, rate, treatment)
+    lines = earned_lines(payslips, pay_codes, rate, treatment, scope)
     if drop_null_employee:
         lines = lines.where(F.col("employee_code").isNotNull())
     return (
-        lines.groupBy(*KEY)
+        lines.groupBy(*scope, *KEY)
         .agg(
             money.sum_or_zero("amount").cast(money.TOTAL_TYPE).alias("amount"),
             money.sum_or_zero("super_payable").cast(money.PRICED_TYPE).alias("super_payable"),
@@ -225,16 +246,17 @@ def sum_disbursed(
     disbursements: DataFrame,
     grace_days: int = periods.GRACE_DAYS,
     drop_null_employee: bool = True,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """Exact sum of ``sgc_amount`` per employee and payment-window year and quarter."""
     require_columns(disbursements, "disbursements")
     tagged = tag_payment_period(
-        disbursements.select("employee_code", "payment_made", "sgc_amount"), grace_days
+        disbursements.select(*scope, "employee_code", "payment_made", "sgc_amount"), grace_days
     )
     if drop_null_employee:
         tagged = tagged.where(F.col("employee_code").isNotNull())
     return (
-        tagged.groupBy(*KEY)
+        tagged.groupBy(*scope, *KEY)
         .agg(money.sum_or_zero("sgc_amount").cast(money.TOTAL_TYPE).alias("sgc_amount"))
     )
 
@@ -257,10 +279,11 @@ def quarterly_payable(
     rate: Decimal | str | float = money.DEFAULT_RATE,
     treatment: str = TREATMENT_COLUMN,
     drop_null_employee: bool = True,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """OTE and contribution owed per employee and calendar quarter, unrounded."""
     return rename_payable_totals(
-        sum_payable(payslips, pay_codes, rate, treatment, drop_null_employee)
+        sum_payable(payslips, pay_codes, rate, treatment, drop_null_employee, scope)
     )
 
 
@@ -268,9 +291,12 @@ def quarterly_disbursed(
     disbursements: DataFrame,
     grace_days: int = periods.GRACE_DAYS,
     drop_null_employee: bool = True,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """Contribution paid per employee and payment-window quarter, unrounded."""
-    return rename_disbursed_totals(sum_disbursed(disbursements, grace_days, drop_null_employee))
+    return rename_disbursed_totals(
+        sum_disbursed(disbursements, grace_days, drop_null_employee, scope)
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -278,15 +304,18 @@ def quarterly_disbursed(
 # ---------------------------------------------------------------------------
 
 
-def ledger_full_join(payable: DataFrame, disbursed: DataFrame) -> DataFrame:
+def ledger_full_join(
+    payable: DataFrame, disbursed: DataFrame, scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Full outer join of owed and paid totals on the reporting key, keys merged.
 
     Both sides are already hash-partitioned on the key by their
     aggregation, so the sort-merge join adds no shuffle.  Totals of a
     missing side stay null.
     """
-    return payable.join(disbursed, KEY, "full").select(
-        *KEY, "total_ote", "total_super_payable", "total_disbursed"
+    key = [*scope, *KEY]
+    return payable.join(disbursed, key, "full").select(
+        *key, "total_ote", "total_super_payable", "total_disbursed"
     )
 
 
@@ -312,14 +341,18 @@ def variance_column(filled: DataFrame) -> DataFrame:
     )
 
 
-def quarterly_variance(payable: DataFrame, disbursed: DataFrame) -> DataFrame:
+def quarterly_variance(
+    payable: DataFrame, disbursed: DataFrame, scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Owed against paid per employee and quarter, keeping one-sided periods, unrounded.
 
     Rows with a null ``employee_code`` are dropped here, after the join: a
     full outer join stops Catalyst from pushing the filter down, so null-
     employee lines still go through the date check on their way.
     """
-    joined = ledger_full_join(payable, disbursed).where(F.col("employee_code").isNotNull())
+    joined = ledger_full_join(payable, disbursed, scope).where(
+        F.col("employee_code").isNotNull()
+    )
     return variance_column(zero_fill(joined))
 
 
@@ -330,38 +363,50 @@ def reconciliation_ledger(
     rate: Decimal | str | float = money.DEFAULT_RATE,
     grace_days: int = periods.GRACE_DAYS,
     treatment: str = TREATMENT_COLUMN,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """Unrounded owed-against-paid rows per employee and quarter, straight from the inputs.
 
     Fails at run time if an OTE line's ``end`` or any ``payment_made`` does
     not parse, whatever its employee code.
     """
-    payable = quarterly_payable(payslips, pay_codes, rate, treatment, drop_null_employee=False)
-    disbursed = quarterly_disbursed(disbursements, grace_days, drop_null_employee=False)
-    return quarterly_variance(payable, disbursed)
+    payable = quarterly_payable(
+        payslips, pay_codes, rate, treatment, drop_null_employee=False, scope=scope
+    )
+    disbursed = quarterly_disbursed(
+        disbursements, grace_days, drop_null_employee=False, scope=scope
+    )
+    return quarterly_variance(payable, disbursed, scope)
 
 
-def report_columns(df: DataFrame) -> DataFrame:
+def report_columns(df: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """The seven report columns, in report order."""
-    return df.select(*REPORT_COLUMNS)
+    return df.select(*scope, *REPORT_COLUMNS)
 
 
-def round_report(df: DataFrame, scale: int = money.REPORT_SCALE) -> DataFrame:
+def round_report(
+    df: DataFrame, scale: int = money.REPORT_SCALE, scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Round each money column on its own, half to even, from its exact value."""
     return df.select(
-        *KEY, *(money.round_money(c, scale).alias(c) for c in REPORT_COLUMNS[3:])
+        *scope, *KEY, *(money.round_money(c, scale).alias(c) for c in REPORT_COLUMNS[3:])
     )
 
 
-def report_sort(df: DataFrame) -> DataFrame:
+def report_sort(df: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Sort ascending by employee, year and quarter; the key is unique, so the order is total."""
-    return df.orderBy(*KEY)
+    return df.orderBy(*scope, *KEY)
 
 
-def finish_report(variance: DataFrame, scale: int = money.REPORT_SCALE, sort: bool = True) -> DataFrame:
+def finish_report(
+    variance: DataFrame,
+    scale: int = money.REPORT_SCALE,
+    sort: bool = True,
+    scope: tuple[str, ...] = (),
+) -> DataFrame:
     """Select, round and sort the reconciliation into the final report."""
-    rounded = round_report(report_columns(variance), scale)
-    return report_sort(rounded) if sort else rounded
+    rounded = round_report(report_columns(variance, scope), scale, scope)
+    return report_sort(rounded, scope) if sort else rounded
 
 
 def reconcile(
@@ -372,11 +417,16 @@ def reconcile(
     grace_days: int = periods.GRACE_DAYS,
     treatment: str = TREATMENT_COLUMN,
     sort: bool = True,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """The reconciliation report: per employee and quarter, OTE, owed, paid and variance.
 
     Lazy: nothing runs until an action.  Pass ``sort=False`` when the
     caller writes partitioned output and sorts within partitions itself.
+    ``scope`` names columns, such as a workbook path, that split the
+    reconciliation into independent ones reported side by side.
     """
-    ledger = reconciliation_ledger(payslips, pay_codes, disbursements, rate, grace_days, treatment)
-    return finish_report(ledger, sort=sort)
+    ledger = reconciliation_ledger(
+        payslips, pay_codes, disbursements, rate, grace_days, treatment, scope
+    )
+    return finish_report(ledger, sort=sort, scope=scope)
