@@ -26,6 +26,10 @@ RATE_TYPE = "decimal(5,4)"
 TOTAL_TYPE = "decimal(38,4)"
 PRICED_TYPE = "decimal(38,8)"
 REPORT_TYPE = "decimal(38,2)"
+# Operand widths for a difference of totals: 22 integer digits each, so the
+# result needs at most 23 + 8 = 31 digits and Spark keeps every place.  At
+# full width (38) Spark would cut the result's scale to 6 to make room.
+DIFF_PRICED_TYPE = "decimal(30,8)"
 
 
 def rate_literal(rate: Decimal | str | float = DEFAULT_RATE) -> Column:
@@ -63,3 +67,14 @@ def round_money(c: Column | str, scale: int = REPORT_SCALE) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     return F.bround(c, scale).cast(f"decimal(38,{scale})")
+
+
+def exact_difference(a: Column | str, b: Column | str) -> Column:
+    """``a - b`` with all eight places kept, as ``decimal(38,8)``.
+
+    Two ``decimal(38, s)`` operands would make Spark drop places from the
+    result to fit 38 digits; narrowing the operands first avoids that.
+    """
+    a = F.col(a) if isinstance(a, str) else a
+    b = F.col(b) if isinstance(b, str) else b
+    return (a.cast(DIFF_PRICED_TYPE) - b.cast(DIFF_PRICED_TYPE)).cast(PRICED_TYPE)

@@ -64,7 +64,8 @@ def dropped_null_employee(
     """Rows and money left out of the report because ``employee_code`` is null.
 
     Two rows: ``payslips`` (OTE pairs, a line paired twice counting twice)
-    and ``disbursements``.
+    and ``disbursements``.  Periods play no part, so a line whose date text
+    does not parse is still measured.
     """
     earned = earned_lines(
         payslips.where(F.col("employee_code").isNull()), pay_codes, money.DEFAULT_RATE,

@@ -336,8 +336,7 @@ def zero_fill(ledger: DataFrame) -> DataFrame:
 def variance_column(filled: DataFrame) -> DataFrame:
     """Add ``variance = total_super_payable - total_disbursed``; positive means underpaid."""
     return filled.withColumn(
-        "variance",
-        (F.col("total_super_payable") - F.col("total_disbursed")).cast(money.PRICED_TYPE),
+        "variance", money.exact_difference("total_super_payable", "total_disbursed")
     )
 
 

@@ -265,10 +265,13 @@ def in_payment_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def grace_period_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Payments made in the first 28 days of a quarter, which count towards the quarter before."""
+    """Payments made in the first 28 days of a quarter, which count towards the quarter before.
+
+    Payment times that do not parse are not listed here; ``input_validation`` lists them.
+    """
     d = _tables(spark, base_dir).disbursements
     day = periods.payment_day("payment_made")
-    tagged = rc.tag_payment_period(d).withColumns(
+    tagged = rc.tag_payment_period(d, strict=False).withColumns(
         {
             "calendar_year": periods.calendar_year(day),
             "calendar_quarter": periods.calendar_quarter(day),
