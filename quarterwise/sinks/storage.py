@@ -89,3 +89,8 @@ def session_location(spark: SparkSession, name: str) -> str:
         "spark.sql.warehouse.dir"
     )
     return f"{base.rstrip('/')}/quarterwise-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

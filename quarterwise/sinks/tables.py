@@ -94,3 +94,25 @@ def upsert(
     merged = merged.checkpoint(eager=True)
     _overwrite_years(merged, ledger_name, LEDGER_COLUMNS)
     _overwrite_years(_rounded(merged), table, REPORT_TABLE_COLUMNS)
+
+
+def replace_keys(updates: DataFrame, table: str, columns: list[str]) -> None:
+    """Store ``updates`` in ``table``, replacing the rows of the keys they carry.
+
+    Rows of other keys in the touched years stay as they were, and other
+    years are not rewritten.  The merged years are checkpointed before
+    the overwrite, since the table is read to build them.
+    """
+    spark = updates.sparkSession
+    if not spark.catalog.tableExists(table):
+        _overwrite_years(updates, table, columns)
+        return
+    years = [r[0] for r in updates.select("year").distinct().collect()]
+    if not years:
+        return
+    kept = spark.table(table).where(F.col("year").isin(years)).join(
+        updates.select(*rc.KEY), rc.KEY, "left_anti"
+    )
+    merged = kept.select(*columns).unionByName(updates.select(*columns))
+    ensure_checkpoint_dir(spark)
+    _overwrite_years(merged.checkpoint(eager=True), table, columns)

@@ -1 +1 @@
-"""Structured Streaming versions of the quarterly totals and the report."""
+"""Structured Streaming versions of the reconciliation totals."""
