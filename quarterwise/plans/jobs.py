@@ -178,12 +178,14 @@ def csv_sink_report(
 
 
 def reconciliation_restartable(
-    spark: SparkSession, base_dir: str, output: str, mode: str = publish.OVERWRITE
+    spark: SparkSession, base_dir: str, output: str | None = None, mode: str = publish.OVERWRITE
 ) -> DataFrame:
     """Run the report into ``output`` so that a stop never leaves a partial report.
 
-    ``mode='skip'`` leaves an existing published report untouched.
+    Rerunning with the same arguments after a stop publishes one whole
+    report; ``mode='skip'`` leaves an existing published report untouched.
     """
+    output = output or storage.session_location(spark, "report")
     ordered = _report(spark, base_dir).orderBy(*rc.KEY)
     folder = csv_sink.publish_csv(spark, ordered, output, mode)
     return read_report_csv(spark, folder)

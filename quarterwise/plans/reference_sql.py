@@ -110,6 +110,16 @@ def _round2(expr: str) -> str:
 
 RECONCILIATION_SQL = _with(_QUARTERLY, "SELECT * FROM report ORDER BY employee_code, year, quarter")
 
+
+def reconciliation_sql_over(payslips: str, pay_codes: str, disbursements: str) -> str:
+    """The report statement over inputs given as SELECT statements instead of views."""
+    inputs = (
+        f"payslips AS ({payslips}),\npay_codes AS ({pay_codes}),\n"
+        f"disbursements AS ({disbursements})"
+    )
+    return _with(f"{inputs},\n{_QUARTERLY}", "SELECT * FROM report")
+
+
 SUM_PAYABLE_SQL = _with(
     _QUARTERLY,
     "SELECT employee_code, year, quarter, total_ote AS amount, "

@@ -85,12 +85,15 @@ def session_location(spark: SparkSession, name: str) -> str:
     Used when a caller gives no output location; it is never a
     machine-local temporary folder unless the session is configured so.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.sql.warehouse.dir"
-    )
+    base = spark.conf.get("spark.checkpoint.dir", None) or default_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/quarterwise-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def default_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder used when the session names no ``spark.checkpoint.dir``: one under the warehouse."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"

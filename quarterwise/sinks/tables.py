@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarterwise.functions import money
 from quarterwise.operators import reconcile as rc
+from quarterwise.sinks import storage
 
 LEDGER_COLUMNS = ["employee_code", "quarter", "total_ote", "total_super_payable", "total_disbursed", "year"]
 REPORT_TABLE_COLUMNS = [
@@ -24,12 +25,13 @@ REPORT_TABLE_COLUMNS = [
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the context at the session's ``spark.checkpoint.dir`` if it has no folder yet."""
+    """Point the context at the session's ``spark.checkpoint.dir`` if it has no folder yet.
+
+    Where the session names none, a folder under the warehouse is used.
+    """
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        folder = spark.conf.get("spark.checkpoint.dir", None) or storage.default_checkpoint_dir(spark)
         sc.setCheckpointDir(folder)
 
 
@@ -39,7 +41,13 @@ def _overwrite_years(df: DataFrame, table: str, columns: list[str]) -> None:
     if not spark.catalog.tableExists(table):
         ordered.write.format("parquet").partitionBy("year").saveAsTable(table)
         return
-    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        ordered.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
 
 
 def write_report_by_year(report: DataFrame, table: str) -> None:

@@ -5,7 +5,9 @@ file is read first (one short Spark job over the first split of each
 file); files are then grouped by header and each group is read with a
 schema in its own column order, so columns bind by name, never by
 position.  Every value is read as text and cast afterwards, so codes like
-``007`` stay text and ``NA`` is not taken for null.
+``007`` stay text and ``NA`` is not taken for null.  An empty unquoted
+field is null and a quoted ``""`` is empty text, as the CSV sink writes
+them.
 """
 
 from __future__ import annotations
@@ -28,6 +30,12 @@ PAYSLIPS_CSV_SCHEMA = (
 )
 
 
+# What the CSV parser hands back for an empty unquoted field, so that it
+# reads as null while a quoted "" stays empty text; NUL characters keep it
+# apart from any real value.
+_NULL_FIELD = "\u0000null\u0000"
+
+
 def _parse_header(line: str) -> list[str]:
     return next(pycsv.reader(io.StringIO(line), quotechar='"', doublequote=True))
 
@@ -69,6 +77,7 @@ def read_csv_by_header(
             .option("multiLine", "true")
             .option("mode", "FAILFAST")
             .option("enforceSchema", "true")
+            .option("nullValue", _NULL_FIELD)
             .schema(text_schema)
             .csv(files)
             .select(*(F.col(f"`{n}`").cast(t).alias(n) for n, t in schema))
