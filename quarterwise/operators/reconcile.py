@@ -52,6 +52,34 @@ def _fail_unless(value: Column, message: str, shown: Column) -> Column:
     ).otherwise(value)
 
 
+# Column holding a parsed date for one projection, so the parse (a regex
+# test, a pattern parse and the failure check) runs once per row: Catalyst
+# does not inline an expensive expression into a projection that uses it
+# twice.
+_PARSED = "__parsed_day"
+
+
+def _parse_once(df: DataFrame, parsed: Column, failure: tuple[str, str] | None) -> DataFrame:
+    """``df`` with ``parsed`` as a column, checked in a projection of its own.
+
+    ``failure`` is the message and the name of the column shown in the
+    run-time error raised where the parse gives null; ``None`` keeps nulls.
+    """
+    df = df.withColumn(_PARSED, parsed)
+    if failure is not None:
+        message, shown = failure
+        df = df.withColumn(_PARSED, _fail_unless(F.col(_PARSED), message, F.col(shown)))
+    return df
+
+
+_OTE_END_FAILURE = ("pay period end of an OTE line does not parse as Y-M-D: ", "end")
+
+
+def _once(df: DataFrame, parsed: Column, derive, failure: tuple[str, str] | None = None) -> DataFrame:
+    """``df`` with the columns ``derive(day)`` computes from ``parsed``, parsing once per row."""
+    return _parse_once(df, parsed, failure).withColumns(derive(F.col(_PARSED))).drop(_PARSED)
+
+
 # ---------------------------------------------------------------------------
 # Filters, projections and tags
 # ---------------------------------------------------------------------------
@@ -76,12 +104,10 @@ def tag_earning_period(payslips: DataFrame, strict: bool = False) -> DataFrame:
     Unparseable ``end`` text gives null periods, or a run-time error with
     ``strict=True``.  Existing ``year`` / ``quarter`` columns are replaced.
     """
-    d = periods.parse_period_end("end")
-    if strict:
-        d = _fail_unless(d, "pay period end does not parse as Y-M-D: ", F.col("end"))
-    return payslips.withColumns(
-        {"year": periods.calendar_year(d), "quarter": periods.calendar_quarter(d)}
-    )
+    failure = ("pay period end does not parse as Y-M-D: ", "end") if strict else None
+    return _once(payslips, periods.parse_period_end("end"), lambda day: {
+        "year": periods.calendar_year(day), "quarter": periods.calendar_quarter(day)
+    }, failure)
 
 
 def tag_payment_period(
@@ -93,17 +119,13 @@ def tag_payment_period(
     default) text that is not ``YYYY-MM-DDTHH:MM:SS`` fails the query;
     otherwise it gives null periods.
     """
-    day = periods.payment_day("payment_made")
-    if strict:
-        day = _fail_unless(
-            day, "payment_made is not YYYY-MM-DDTHH:MM:SS: ", F.col("payment_made")
-        )
-    return disbursements.withColumns(
-        {
-            "year": periods.payment_year(day, grace_days),
-            "quarter": periods.payment_quarter(day, grace_days),
-        }
+    failure = (
+        ("payment_made is not YYYY-MM-DDTHH:MM:SS: ", "payment_made") if strict else None
     )
+    return _once(disbursements, periods.payment_day("payment_made"), lambda d: {
+        "year": periods.payment_year(d, grace_days),
+        "quarter": periods.payment_quarter(d, grace_days),
+    }, failure)
 
 
 # ---------------------------------------------------------------------------
@@ -137,18 +159,11 @@ def payable_lines(
     An output row whose ``end`` does not parse fails the query.
     """
     joined = paycode_join(payslips, ote_filter(pay_codes, treatment))
-    d = _fail_unless(
-        periods.parse_period_end("end"),
-        "pay period end of an OTE line does not parse as Y-M-D: ",
-        F.col("end"),
-    )
-    return joined.withColumns(
-        {
-            "super_payable": money.priced("amount", rate).cast(money.PRICED_TYPE),
-            "quarter": periods.calendar_quarter(d),
-            "year": periods.calendar_year(d),
-        }
-    )
+    return _once(joined, periods.parse_period_end("end"), lambda day: {
+        "super_payable": money.priced("amount", rate).cast(money.PRICED_TYPE),
+        "quarter": periods.calendar_quarter(day),
+        "year": periods.calendar_year(day),
+    }, _OTE_END_FAILURE)
 
 
 def ote_multiplicity(
@@ -199,19 +214,14 @@ def earned_lines(
     joined = lines.join(codes, _code_match(lines, codes, scope), "inner")
     for c in scope:
         joined = joined.drop(codes[c])
-    d = _fail_unless(
-        periods.parse_period_end("end"),
-        "pay period end of an OTE line does not parse as Y-M-D: ",
-        F.col("end"),
-    )
     amount = F.col("amount") * F.col("ote_mappings")
-    return joined.select(
+    return _parse_once(joined, periods.parse_period_end("end"), _OTE_END_FAILURE).select(
         *scope,
         *extra,
         "ote_mappings",
         "employee_code",
-        periods.calendar_year(d).alias("year"),
-        periods.calendar_quarter(d).alias("quarter"),
+        periods.calendar_year(_PARSED).alias("year"),
+        periods.calendar_quarter(_PARSED).alias("quarter"),
         amount.alias("amount"),
         (amount * money.rate_literal(rate)).alias("super_payable"),
     )
