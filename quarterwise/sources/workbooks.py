@@ -75,6 +75,8 @@ def _decode_rows(sheets: tuple[str, ...] | None, require: bool):
                     for row_no, values in rows:
                         if header is None:
                             header = _unique_names(values)
+                            if require:
+                                _check_header(path, sheet, header)
                             continue
                         out.append((path, sheet, row_no, header, values))
                     if header is None and require:
@@ -85,6 +87,13 @@ def _decode_rows(sheets: tuple[str, ...] | None, require: bool):
     return decode
 
 
+def _check_header(path: str, sheet: str, header: list) -> None:
+    """Fail when a payroll sheet's header lacks one of its required columns."""
+    missing = [c for c in SHEET_COLUMNS.get(sheet, ()) if c not in header]
+    if missing:
+        raise xlsx.WorkbookError(f"sheet {sheet} of {path} lacks columns {', '.join(missing)}")
+
+
 def _unique_names(values: list) -> list:
     """Header texts with repeats after the first blanked, so each name binds one column."""
     seen = set()
@@ -103,7 +112,8 @@ def sheet_rows(
 
     ``cells`` holds the cell texts by column position and ``header`` the
     sheet's first row.  Rows with no cell are skipped.  With ``require`` a
-    workbook lacking one of ``sheets`` fails the job.
+    workbook lacking one of ``sheets``, or a payroll sheet whose header
+    lacks a required column, fails the job.
     """
     files = spread_by_size(workbooks.select("path", "content", "length")).select("path", "content")
     return files.mapInPandas(_decode_rows(sheets, require), ROWS_SCHEMA)
