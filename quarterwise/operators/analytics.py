@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwise.functions import money
-from quarterwise.operators.joins import maybe_broadcast
 from quarterwise.operators.reconcile import KEY, REPORT_COLUMNS
 
 # Probabilities of the shortfall distribution report.
@@ -179,7 +178,9 @@ def report_positions(report: DataFrame, block: int = POSITION_BLOCK) -> DataFram
         (F.sum("_n").over(Window.orderBy("_block")) - F.col("_n")).alias("_offset"),
     )
     inside = Window.partitionBy("_block").orderBy(*KEY)
-    return blocked.join(maybe_broadcast(offsets), "_block").select(
+    # One offset row per block; adaptive execution broadcasts it once its
+    # measured size is known to be small.
+    return blocked.join(offsets, "_block").select(
         (F.col("_offset") + F.row_number().over(inside)).cast("bigint").alias("position"),
         *REPORT_COLUMNS,
     )

@@ -2,7 +2,8 @@
 
 Each function takes a ``SparkSession`` and the folder holding
 ``payslips.parquet``, ``pay_codes.parquet`` and ``disbursements.parquet``
-and returns a lazy DataFrame; nothing runs until the caller acts on it.
+and returns a lazy DataFrame; nothing runs until the caller acts on it,
+except where a docstring says a report is checkpointed.
 They are thin compositions of the operators, so the whole report is one
 Catalyst plan: pay-code mappings are broadcast behind a size check, both
 fact tables aggregate map-side before their shuffle on the reporting key,
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from quarterwise.functions import money, periods
 from quarterwise.operators import analytics, audits
 from quarterwise.operators import reconcile as rc
+from quarterwise.sinks.tables import ensure_checkpoint_dir
 from quarterwise.sources.tables import TREATMENT_COLUMN, load_payroll
 
 
@@ -62,8 +64,16 @@ def report_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_sort(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every report row with its 1-based position in key order."""
-    return analytics.report_positions(rc.finish_report(quarterly_variance(spark, base_dir), sort=False))
+    """Every report row with its 1-based position in key order.
+
+    Numbering takes two passes over the report (rows per block, then each
+    row's place), so the report is checkpointed once to the session's
+    shared checkpoint folder and both passes read it instead of
+    recomputing it from the inputs.  This runs the report at call time.
+    """
+    ensure_checkpoint_dir(spark)
+    report = rc.finish_report(quarterly_variance(spark, base_dir), sort=False).checkpoint(eager=True)
+    return analytics.report_positions(report)
 
 
 def quarterly_payable(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterwise.operators.joins import maybe_broadcast
 from quarterwise.operators.reconcile import REPORT_COLUMNS
 from quarterwise.sources import xlsx
 
@@ -53,7 +52,9 @@ def year_positions(
         ),
     )
     inside = Window.partitionBy("year", "_block").orderBy(*order)
-    return blocked.join(maybe_broadcast(offsets), ["year", "_block"]).withColumn(
+    # One offset row per year and block; adaptive execution broadcasts it
+    # once its measured size is known to be small.
+    return blocked.join(offsets, ["year", "_block"]).withColumn(
         "_pos", F.col("_offset") + F.row_number().over(inside)
     )
 

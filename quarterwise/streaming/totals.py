@@ -38,7 +38,14 @@ PAYABLE_COLUMNS = ["employee_code", "quarter", "total_ote", "total_super_payable
 DISBURSED_COLUMNS = ["employee_code", "quarter", "total_disbursed", "year"]
 
 
-def read_stream(spark: SparkSession, location: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+# Files one micro-batch takes at most.  Each batch rewrites the stored
+# years it touches, so batches should be few and large, not one per file.
+FILES_PER_BATCH = 1000
+
+
+def read_stream(
+    spark: SparkSession, location: str, schema: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """A Parquet file stream over ``location`` (a folder or a glob), oldest files first."""
     return (
         spark.readStream.schema(schema)
