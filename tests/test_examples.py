@@ -86,3 +86,44 @@ def test_quarter_boundaries(spark, quarter, ends, payments):
     assert {r.paid_q for r in got} == {quarter}
     for r in got:
         assert r.paid_y == (2022 if r.paid.startswith("2023-01-2") and quarter == "Q4" else 2023)
+
+
+# Made-up edge cases: the comment on each row says which rule it exercises.
+EDGE_LINES = [
+    (1, "C1", D(400), "2023-10-01"),     # two lines in one group
+    (1, "C1", D(600), "2023-12-31"),
+    (2, "C1", D(1000), "2023-12-31"),    # paid one second late
+    (3, "DUP", D(100), "2023-03-31"),    # code mapped twice
+    (4, "ZZ", D(100), "2023-03-31"),     # unknown code
+    (4, "LOW", D(100), "2023-03-31"),    # treatment in the wrong case
+    (4, "C2", D(100), "bad"),            # not OTE, so its date is not read
+    (5, None, D(100), "2023-03-31"),     # null code matches the null pay code
+    (None, "C1", D(100), "2023-03-31"),  # no employee
+    (6, "C1", None, "2023-03-31"),       # null amount sums to 0
+    (7, "C1", D(-200), "2024-2-29"),     # negative; unpadded leap day
+    (8, "C1", D(3), "2023-03-31"),       # 0.285 rounds to even
+    (10, "C1", D(1), "2023-03-31"),      # rounded last; sorts after 8
+]
+EDGE_CODES = [("C1", "OTE"), ("C2", "Not OTE"), ("LOW", "ote"), ("DUP", "OTE"), ("DUP", "OTE"), (None, "OTE")]
+EDGE_PAYMENTS = [
+    (1, "2023-10-29T00:00:00", D(45)),   # first second of the Q4 window
+    (1, "2024-01-28T23:59:59", D(50)),   # its last second, in the next year
+    (2, "2024-01-29T00:00:00", D(95)),   # one second late
+    (10, "2023-04-28T12:00:00", D("0.01")),  # variance 0.085 before rounding
+    (None, "2023-04-28T12:00:00", D(5)),     # no employee
+]
+
+
+def test_edge_cases_report_in_order(spark):
+    report = rc.reconcile(*_tables(spark, payslips=EDGE_LINES, codes=EDGE_CODES, payments=EDGE_PAYMENTS))
+    assert [tuple(r) for r in report.collect()] == [
+        (1, 2023, "Q4", D("1000.00"), D("95.00"), D("95.00"), D("0.00")),
+        (2, 2023, "Q4", D("1000.00"), D("95.00"), D("0.00"), D("95.00")),
+        (2, 2024, "Q1", D("0.00"), D("0.00"), D("95.00"), D("-95.00")),
+        (3, 2023, "Q1", D("200.00"), D("19.00"), D("0.00"), D("19.00")),
+        (5, 2023, "Q1", D("100.00"), D("9.50"), D("0.00"), D("9.50")),
+        (6, 2023, "Q1", D("0.00"), D("0.00"), D("0.00"), D("0.00")),
+        (7, 2024, "Q1", D("-200.00"), D("-19.00"), D("0.00"), D("-19.00")),
+        (8, 2023, "Q1", D("3.00"), D("0.28"), D("0.00"), D("0.28")),
+        (10, 2023, "Q1", D("1.00"), D("0.10"), D("0.01"), D("0.08")),
+    ]
