@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwise.functions import money
+from quarterwise.operators import audits
 from quarterwise.operators import reconcile as rc
 from quarterwise.sinks import csv as csv_sink
 from quarterwise.sinks import publish, storage
@@ -157,6 +158,36 @@ def reconciliation_job(
     return reconcile_workbooks(spark, _workbooks(spark, base_dir), output, mode)
 
 
+# ---------------------------------------------------------------------------
+# Input checks
+# ---------------------------------------------------------------------------
+
+
+def quarantine_invalid_dates(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Write every row whose date text would not parse to the quarantine ``table``; return it.
+
+    Required columns are checked by name before any value is read.  Rows
+    marked ``blocking`` would fail a reconciliation of these inputs.
+    """
+    t = load_payroll(spark, base_dir)
+    table = table or f"quarterwise_quarantine_{uuid.uuid4().hex[:12]}"
+    audits.invalid_dates(t.payslips, t.pay_codes, t.disbursements).write.mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
+def reconciliation_checked(
+    spark: SparkSession, base_dir: str, quarantine_table: str | None = None
+) -> DataFrame:
+    """Quarantine unreadable dates first, fail if any blocks, then return the report.
+
+    The failure names a few offending values, so a bad upload is rejected
+    before the report job starts instead of partway through it.
+    """
+    audits.assert_no_blocking(quarantine_invalid_dates(spark, base_dir, quarantine_table))
+    t = load_payroll(spark, base_dir)
+    return rc.reconcile(t.payslips, t.pay_codes, t.disbursements)
+
+
 # ---------------------------------------------------------------------------
 # Report sinks
 # ---------------------------------------------------------------------------

@@ -156,3 +156,12 @@ def test_distinct_employees_within_five_percent(spark, small_dir):
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
+
+
+def test_quarantine_then_reconcile(spark, small_dir, odd_dir, small_report):
+    table = f"quarterwise_quarantine_{uuid.uuid4().hex[:8]}"
+    assert_same_rows(rows_of(jobs.reconciliation_checked(spark, small_dir, table)), small_report)
+    assert spark.table(table).where("blocking").count() == 0
+    with pytest.raises(Exception, match="does not parse"):
+        jobs.reconciliation_checked(spark, odd_dir, f"{table}_odd")
+    assert spark.table(f"{table}_odd").where("blocking").count() > 0
