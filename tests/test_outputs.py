@@ -165,3 +165,26 @@ def test_quarantine_then_reconcile(spark, small_dir, odd_dir, small_report):
     with pytest.raises(Exception, match="does not parse"):
         jobs.reconciliation_checked(spark, odd_dir, f"{table}_odd")
     assert spark.table(f"{table}_odd").where("blocking").count() > 0
+
+
+def test_stream_resumes_after_stop_without_counting_twice(spark, small_dir, scratch_dir):
+    from quarterwise.streaming import totals
+
+    t = load_payroll(spark, small_dir)
+    arriving = os.path.join(scratch_dir, "arriving")
+    checkpoint = os.path.join(scratch_dir, "stream-checkpoint")
+    table = f"quarterwise_stream_{uuid.uuid4().hex[:8]}"
+    first = periods.parse_period_end("end") < F.lit("2023-07-01").cast("date")
+    lines = t.payslips.select("employee_code", "code", "amount", "end", "payslip_id")
+    lines.where(first).write.parquet(f"{arriving}/first")
+
+    def run():
+        totals.maintain_payable_totals(spark, f"{arriving}/*/*.parquet", t.pay_codes, table, checkpoint).awaitTermination()
+
+    run()
+    run()  # a restart with nothing new changes nothing
+    lines.where(~first | first.isNull()).write.parquet(f"{arriving}/second")
+    run()
+    expected = rc.quarterly_payable(t.payslips, t.pay_codes).select(*rc.KEY, "total_ote", "total_super_payable")
+    got = spark.table(table).select(*rc.KEY, "total_ote", "total_super_payable")
+    assert_same_rows(rows_of(got), rows_of(expected))
