@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterwise.llm.shared import ascii_lower, stored
+from quarterwise.llm.shared import ascii_lower, covered, stored
 
 WINDOW_WORDS = 13
 #: What separates words: every ASCII character but digits and letters.
@@ -51,18 +51,6 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     )
 
 
-def _covered(spans: Column) -> Column:
-    """How many words lie in at least one of ``spans`` (start, size)."""
-    start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("total"))
-
-    def add(seen: Column, span: Column) -> Column:
-        end = span["start"] + span["size"]
-        new = F.greatest(end - F.greatest(span["start"], seen["end"]), F.lit(0))
-        return F.struct(F.greatest(end, seen["end"]).alias("end"), (seen["total"] + new).alias("total"))
-
-    return F.aggregate(F.array_sort(spans), start, add, lambda seen: seen["total"])
-
-
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit`` and the ``items`` found, for every document.
 
@@ -87,7 +75,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     found = told.groupBy("doc_id", "n_words").agg(
         F.collect_set(span).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")
     )
-    return found.select("doc_id", F.col("n_words").cast("long"), _covered(F.col("spans")).alias("n_hit"), "items")
+    return found.select("doc_id", F.col("n_words").cast("long"), covered(F.col("spans")).alias("n_hit"), "items")
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:

@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwise.llm import decontamination, language_id, mixing, near_duplicates, repeated_lines
+from quarterwise.llm import (
+    archives,
+    credentials,
+    decontamination,
+    language_id,
+    mixing,
+    near_duplicates,
+    page_text,
+    quality,
+    repeated_lines,
+    toxicity,
+)
 from quarterwise.llm.shared import held_out, learning_rows
+from quarterwise.sinks.storage import session_location
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +63,41 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources at their target weights takes from every document."""
     return mixing.mix_plan(_table(spark, folder, "documents"))
+
+
+def main_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return page_text.page_texts(_table(spark, folder, "pages"))
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every web page, then read the archives back: one row per record."""
+    target = session_location(spark, "web-archive")
+    archives.write_archives(_table(spark, folder, "pages"), target)
+    return archives.read_archives(spark, target)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules, and the counts the rules rest on."""
+    return quality.quality_verdicts(_table(spark, folder, "documents"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds what looks like a credential, without the credentials themselves."""
+    ratios = credentials.log_ratios(credentials.labelled_samples(spark))
+    found = credentials.secret_spans(_table(spark, folder, "documents"), ratios)
+    counts = [
+        F.size(F.filter("base", lambda span, rank=rank: span["rank"] == rank)).cast("long").alias(f"n_{pattern.kind}")
+        for rank, pattern in enumerate(credentials.PATTERNS)
+    ]
+    base, spans = credentials.span_list(F.col("base")), credentials.span_list(F.col("spans"))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labelled ones."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    known = docs.where(learning_rows(docs)).join(labels.select("doc_id", "toxic"), "doc_id")
+    model = toxicity.learn_toxic_words(known, toxicity.corpus_decoder(docs))
+    scored = docs.select("doc_id", held_out(docs).alias("held_out"), toxicity.toxicity_of(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
