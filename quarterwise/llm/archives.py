@@ -144,7 +144,7 @@ def write_archives(pages: DataFrame, target: str, min_revisit_bytes: int = MIN_R
     again = short.where(F.col("size") >= min_revisit_bytes).join(first, "digest").where("first < page_id")
     again = again.select(F.col("page_id").alias("of"), F.col("digest").alias("same"), F.col("first").cast("string")).distinct()
     same = (F.col("page_id") == F.col("of")) & (F.sha1(html.cast("binary")) == F.col("same"))
-    rows = pages.join(again, same, "left").select(F.col("page_id").cast("string"), "url", "html", "first")
+    rows = pages.select("page_id", "url", "html").join(again, same, "left").select(F.col("page_id").cast("string"), "url", "html", "first")
     rows.mapInPandas(_bundled, BUNDLES).write.parquet(target)
 
 
