@@ -97,7 +97,6 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from three quarters of the labelled ones."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    known = docs.where(learning_rows(docs)).join(labels.select("doc_id", "toxic"), "doc_id")
-    model = toxicity.learn_toxic_words(known, toxicity.corpus_decoder(docs))
+    model = toxicity.learn_toxic_words(docs, labels.where(learning_rows(labels)), toxicity.corpus_decoder(docs))
     scored = docs.select("doc_id", held_out(docs).alias("held_out"), toxicity.toxicity_of(model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

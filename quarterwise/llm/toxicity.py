@@ -75,9 +75,14 @@ class Decoder:
         return list(dict.fromkeys(text for _, text in sorted(ended, reverse=True)))[:READINGS]
 
 
+def bare(token: str) -> str:
+    """``token`` without punctuation around it; a sign that may be a first letter stays."""
+    return token.strip(PUNCTUATION).rstrip(PUNCTUATION + "!|+$@")
+
+
 def restored_words(token: str, decoder: Decoder) -> list[str]:
     """The words a lower-case token may hold; of a disguised one, those of its likeliest readings."""
-    token = token.strip(PUNCTUATION).rstrip("!|+$@")
+    token = bare(token)
     if token.isalpha() and not DISGUISED.search(token):
         return [token]
     return WORDS.findall(token) + (decoded_words(token, decoder) if DISGUISED.search(token) else [])
@@ -109,6 +114,7 @@ class ToxicWords:
     def _weigh(self, token: str, disguised: bool) -> dict[str, float]:
         """The toxic words of ``token``; of one that has several readings only the most toxic."""
         found = {}
+        token = bare(token)
         for word in decoded_words(token, self.decoder) if disguised else restored_words(token, self.decoder):
             weight = max(self.weights.get(f, 0.0) for f in features(word))
             if weight and not (disguised and found and weight <= max(found.values())):
@@ -144,20 +150,24 @@ def corpus_decoder(docs: DataFrame) -> Decoder:
     return Decoder(models.log_probs(every)[:, 0] if models.labels else np.zeros(len(every), np.float32))
 
 
-def learn_toxic_words(labelled: DataFrame, decoder: Decoder) -> ToxicWords:
-    """Learn from ``labelled`` (doc_id, text, toxic), from 50,000 of its rows if there are more.
+def learn_toxic_words(docs: DataFrame, labels: DataFrame, decoder: Decoder) -> ToxicWords:
+    """Learn from the texts of ``docs`` by ``labels`` (doc_id, toxic), of which 50,000 are used if there are more.
 
     A weight is the log odds of a toxic document among those with the word,
     against the odds of any document, with both counts moved by their chance
-    error so that rare words don't count by luck.  Without toxic documents every score is
-    the same low one.
+    error so that rare words don't count by luck.  Without toxic or without clean
+    documents every score is the same.
     """
-    labelled = labelled.where("text is not null and toxic is not null")
-    sizes = {row["toxic"] > 0: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    share = min(1.0, MAX_LABELLED / max(sum(sizes.values()), 1))
-    if not sizes.get(True) or not sizes.get(False):
+    known = labels.select(F.col("doc_id").alias("labelled"), "toxic").dropna()
+    sizes: Counter = Counter()
+    for row in known.groupBy((F.col("toxic") > 0).alias("toxic")).count().collect():
+        sizes[row["toxic"]] = row["count"]
+    if not sizes[True] or not sizes[False]:
         return ToxicWords(decoder, {})
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    share = min(1.0, MAX_LABELLED / sum(sizes.values()))
+    known = known.where(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < share * 1_000_000)
+    # At most 50,000 short rows, so the texts stay where they are.
+    chosen = docs.join(F.broadcast(known), F.col("doc_id") == F.col("labelled")).select("text", "toxic").dropna()
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
