@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Superannuation guarantee rate applied to ordinary time earnings.
@@ -26,10 +26,10 @@ RATE_TYPE = "decimal(5,4)"
 TOTAL_TYPE = "decimal(38,4)"
 PRICED_TYPE = "decimal(38,8)"
 REPORT_TYPE = "decimal(38,2)"
-# Operand widths for a difference of totals: 22 integer digits each, so the
-# result needs at most 23 + 8 = 31 digits and Spark keeps every place.  At
-# full width (38) Spark would cut the result's scale to 6 to make room.
-DIFF_PRICED_TYPE = "decimal(30,8)"
+# Whole digits of the operands of a difference of totals, so that the result
+# fits 38 digits with up to 15 places and Spark keeps every one.  At full
+# width (38) Spark would cut the result's scale to 6 to make room.
+DIFF_WHOLE_DIGITS = 22
 
 
 def rate_literal(rate: Decimal | str | float = DEFAULT_RATE) -> Column:
@@ -69,12 +69,18 @@ def round_money(c: Column | str, scale: int = REPORT_SCALE) -> Column:
     return F.bround(c, scale).cast(f"decimal(38,{scale})")
 
 
-def exact_difference(a: Column | str, b: Column | str) -> Column:
-    """``a - b`` with all eight places kept, as ``decimal(38,8)``.
+def places(df: DataFrame, name: str, least: int = 4) -> int:
+    """Decimal places of column ``name``, at least ``least``."""
+    return max(getattr(df.schema[name].dataType, "scale", 0), least)
+
+
+def exact_difference(a: Column | str, b: Column | str, scale: int = 8) -> Column:
+    """``a - b`` with ``scale`` places kept, as ``decimal(38,scale)``.
 
     Two ``decimal(38, s)`` operands would make Spark drop places from the
     result to fit 38 digits; narrowing the operands first avoids that.
     """
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
-    return (a.cast(DIFF_PRICED_TYPE) - b.cast(DIFF_PRICED_TYPE)).cast(PRICED_TYPE)
+    operand = f"decimal({DIFF_WHOLE_DIGITS + scale},{scale})"
+    return (a.cast(operand) - b.cast(operand)).cast(f"decimal(38,{scale})")

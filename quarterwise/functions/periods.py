@@ -27,12 +27,11 @@ from pyspark.sql import functions as F
 GRACE_DAYS = 28
 
 # Pay period end: four-digit year, one- or two-digit month and day, nothing else.
-PERIOD_END_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+PERIOD_END_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 PERIOD_END_PATTERN = "yyyy-M-d"
 
 # Payment time: YYYY-MM-DDTHH:MM:SS, literal T, no fraction, no zone.
-PAYMENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-PAYMENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss"
+PAYMENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -73,13 +72,10 @@ def payment_time_is_valid(c: Column | str) -> Column:
 def parse_payment_time(c: Column | str) -> Column:
     """Wall-clock ``timestamp_ntz`` of a payment text, or null when invalid.
 
-    Parsing only happens behind the validity test, so ANSI mode never raises
-    and no zone is applied.
+    The cast gives null rather than raise, and no zone is applied.
     """
     c = _col(c)
-    return F.when(
-        payment_day(c).isNotNull(), F.to_timestamp_ntz(c, F.lit(PAYMENT_TIME_PATTERN))
-    )
+    return F.when(payment_day(c).isNotNull(), c.try_cast("timestamp_ntz"))
 
 
 def quarter_label(d: Column | str) -> Column:

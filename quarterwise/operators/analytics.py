@@ -4,8 +4,8 @@ Each function takes the unrounded ledger (``quarterly_variance``) or the
 rounded report (``finish_report``) and derives one view of it.  Windows
 are partitioned by employee, and an employee has at most four rows a year,
 so no window partition grows with the data; the global views (top-k,
-quantiles, positions) use Spark's distributed top-k, sketches and a
-two-level prefix count instead of a single-partition sort.
+quantiles, positions) use Spark's distributed top-k, sketches and row
+counts per range partition instead of a single-partition sort.
 """
 
 from __future__ import annotations
@@ -15,15 +15,11 @@ from pyspark.sql import functions as F
 
 from quarterwise.functions import money
 from quarterwise.operators.reconcile import KEY, REPORT_COLUMNS
+from quarterwise.sinks.tables import ensure_checkpoint_dir
 
 # Probabilities of the shortfall distribution report.
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
-# Employee codes per block of the position count.  A block holds at most
-# this many employees, each with a handful of quarters, so one block always
-# fits one task; the number of blocks is bounded by the code range.
-POSITION_BLOCK = 100_000
-
 
 def _quarter_ordinal(year: str = "year", quarter: str = "quarter"):
     """Consecutive integer per quarter: Q4 of a year is followed by Q1 of the next."""
@@ -164,23 +160,25 @@ def distinct_employees_approx(earned: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-def report_positions(report: DataFrame, block: int = POSITION_BLOCK) -> DataFrame:
-    """Each report row with its 1-based ``position`` in key order, gaps never.
+def numbered(rows: DataFrame, name: str, order: list[str], within: tuple[str, ...] = ()) -> DataFrame:
+    """``rows`` with their 1-based place in ``order``, counted anew for each value of ``within``.
 
-    Rows are counted per block of employee codes, the block counts are
-    turned into offsets over the (few) blocks, and each row's place inside
-    its block is added.  No step sorts the whole report in one task.
+    The rows are range-partitioned once and stored; each place is the number of
+    rows in the partitions before plus the place in its own.  No task sees more
+    than a partition, whatever the values of the key.
     """
-    blocked = report.withColumn("_block", F.floor(F.col("employee_code") / F.lit(block)))
-    counts = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_block",
-        (F.sum("_n").over(Window.orderBy("_block")) - F.col("_n")).alias("_offset"),
-    )
-    inside = Window.partitionBy("_block").orderBy(*KEY)
-    # One offset row per block; adaptive execution broadcasts it once its
-    # measured size is known to be small.
-    return blocked.join(offsets, "_block").select(
-        (F.col("_offset") + F.row_number().over(inside)).cast("bigint").alias("position"),
-        *REPORT_COLUMNS,
+    ensure_checkpoint_dir(rows.sparkSession)
+    dealt = rows.repartitionByRange(*within, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    counts = dealt.groupBy(*within, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*within).orderBy("_part")) - F.col("_n")
+    inside = Window.partitionBy(*within, "_part").orderBy(*order)
+    return (
+        dealt.join(counts.select(*within, "_part", before.alias("_before")), [*within, "_part"])
+        .withColumn(name, (F.col("_before") + F.row_number().over(inside)).cast("bigint"))
+        .drop("_part", "_before")
     )
+
+
+def report_positions(report: DataFrame) -> DataFrame:
+    """Each report row with its 1-based ``position`` in key order, without gaps."""
+    return numbered(report, "position", KEY).select("position", *REPORT_COLUMNS)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterwise.functions import money, periods
-from quarterwise.operators.joins import maybe_broadcast
 from quarterwise.operators.reconcile import OTE, earned_lines, ote_multiplicity
 from quarterwise.sources.tables import TREATMENT_COLUMN, require_columns
 
@@ -29,7 +28,7 @@ def unknown_pay_code_lines(payslips: DataFrame, pay_codes: DataFrame) -> DataFra
     of distinct non-null ``employees``.
     """
     require_columns(payslips, "payslips", ("employee_code", "code", "amount"))
-    known = maybe_broadcast(pay_codes.select("pay_code").distinct())
+    known = pay_codes.select("pay_code").distinct()
     lines = payslips.select("employee_code", "code", "amount")
     unmatched = lines.join(known, lines["code"].eqNullSafe(known["pay_code"]), "left_anti")
     return unmatched.groupBy("code").agg(
@@ -117,7 +116,7 @@ def treatment_breakdown(
     )
     mappings = pay_codes.select("pay_code", treatment)
     paired = per_code.join(
-        maybe_broadcast(mappings), per_code["code"].eqNullSafe(mappings["pay_code"]), "inner"
+        mappings, per_code["code"].eqNullSafe(mappings["pay_code"]), "inner"
     )
     return paired.groupBy(treatment).agg(
         F.sum("lines").alias("lines"),
@@ -139,11 +138,7 @@ def invalid_dates(
     require_columns(payslips, "payslips")
     require_columns(pay_codes, "pay_codes", ("pay_code", treatment))
     require_columns(disbursements, "disbursements")
-    ote_codes = maybe_broadcast(
-        ote_multiplicity(pay_codes, treatment).select(
-            "pay_code", F.lit(True).alias("is_ote")
-        )
-    )
+    ote_codes = ote_multiplicity(pay_codes, treatment).select("pay_code", F.lit(True).alias("is_ote"))
     bad_lines = payslips.where(~periods.period_end_is_valid("end")).select(
         "employee_code", "code", F.col("end").alias("value")
     )

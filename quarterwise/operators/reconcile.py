@@ -7,7 +7,7 @@ Plan, per employee and quarter::
     disbursements --payment-window quarter (calendar quarter shifted by 28 days)--------------sum---+
 
 Every step is a DataFrame transformation, so Catalyst plans the whole
-report as one job: the pay-code side is broadcast when its size is proven
+report as one job: the pay-code side is broadcast when its measured size is
 small, both sides aggregate partially before their shuffle on the reporting
 key, and the full join reuses that partitioning without another shuffle.
 
@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwise.functions import money, periods
-from quarterwise.operators.joins import BROADCAST_ROW_LIMIT, maybe_broadcast
 from quarterwise.sources.tables import TREATMENT_COLUMN, require_columns
 
 KEY = ["employee_code", "year", "quarter"]
@@ -59,25 +58,33 @@ def _fail_unless(value: Column, message: str, shown: Column) -> Column:
 _PARSED = "__parsed_day"
 
 
-def _parse_once(df: DataFrame, parsed: Column, failure: tuple[str, str] | None) -> DataFrame:
+def _parse_once(df: DataFrame, parsed: Column, failure: tuple[str, str] | None, why: str | None = None) -> DataFrame:
     """``df`` with ``parsed`` as a column, checked in a projection of its own.
 
     ``failure`` is the message and the name of the column shown in the
     run-time error raised where the parse gives null; ``None`` keeps nulls.
+    ``why`` names a column of the pay-code side to show as well.  That ties
+    the check to the join: a later filter on the period can't be moved below
+    it, where it would also read the dates of lines that don't count.
     """
     df = df.withColumn(_PARSED, parsed)
     if failure is not None:
         message, shown = failure
-        df = df.withColumn(_PARSED, _fail_unless(F.col(_PARSED), message, F.col(shown)))
+        value = F.coalesce(F.col(shown).cast("string"), F.lit("NULL"))
+        if why is not None:
+            value = F.concat(value, F.lit(f" ({why}: "), F.col(why).cast("string"), F.lit(")"))
+        df = df.withColumn(_PARSED, _fail_unless(F.col(_PARSED), message, value))
     return df
 
 
 _OTE_END_FAILURE = ("pay period end of an OTE line does not parse as Y-M-D: ", "end")
 
 
-def _once(df: DataFrame, parsed: Column, derive, failure: tuple[str, str] | None = None) -> DataFrame:
+def _once(
+    df: DataFrame, parsed: Column, derive, failure: tuple[str, str] | None = None, why: str | None = None
+) -> DataFrame:
     """``df`` with the columns ``derive(day)`` computes from ``parsed``, parsing once per row."""
-    return _parse_once(df, parsed, failure).withColumns(derive(F.col(_PARSED))).drop(_PARSED)
+    return _parse_once(df, parsed, failure, why).withColumns(derive(F.col(_PARSED))).drop(_PARSED)
 
 
 # ---------------------------------------------------------------------------
@@ -133,19 +140,16 @@ def tag_payment_period(
 # ---------------------------------------------------------------------------
 
 
-def paycode_join(
-    payslips: DataFrame, pay_codes: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def paycode_join(payslips: DataFrame, pay_codes: DataFrame) -> DataFrame:
     """Pair every payslip line with every pay-code mapping of exactly the same code.
 
     Null ``code`` pairs with null ``pay_code``.  Unmatched lines drop out and
-    a code mapped ``k`` times gives ``k`` rows per line.  The mapping side is
-    broadcast only when its row count is proven below ``broadcast_rows``.
+    a code mapped ``k`` times gives ``k`` rows per line.  Spark broadcasts the
+    mappings when their measured size is small.
     """
     require_columns(payslips, "payslips", ("code",))
     require_columns(pay_codes, "pay_codes", ("pay_code",))
-    codes = maybe_broadcast(pay_codes, broadcast_rows)
-    return payslips.join(codes, payslips["code"].eqNullSafe(codes["pay_code"]), "inner")
+    return payslips.join(pay_codes, payslips["code"].eqNullSafe(pay_codes["pay_code"]), "inner")
 
 
 def payable_lines(
@@ -163,7 +167,7 @@ def payable_lines(
         "super_payable": money.priced("amount", rate).cast(money.PRICED_TYPE),
         "quarter": periods.calendar_quarter(day),
         "year": periods.calendar_year(day),
-    }, _OTE_END_FAILURE)
+    }, _OTE_END_FAILURE, treatment)
 
 
 def ote_multiplicity(
@@ -179,7 +183,7 @@ def ote_multiplicity(
     return (
         ote_filter(pay_codes, treatment)
         .groupBy(*scope, "pay_code")
-        .agg(F.count(F.lit(1)).cast("int").alias("ote_mappings"))
+        .agg(F.count(F.lit(1)).cast("smallint").alias("ote_mappings"))
     )
 
 
@@ -209,13 +213,13 @@ def earned_lines(
     ``extra`` names further columns carried through (for example ``pay_code``).
     """
     require_columns(payslips, "payslips")
-    codes = maybe_broadcast(ote_multiplicity(pay_codes, treatment, scope))
+    codes = ote_multiplicity(pay_codes, treatment, scope)
     lines = payslips.select(*scope, "employee_code", "code", "amount", "end")
     joined = lines.join(codes, _code_match(lines, codes, scope), "inner")
     for c in scope:
         joined = joined.drop(codes[c])
     amount = F.col("amount") * F.col("ote_mappings")
-    return _parse_once(joined, periods.parse_period_end("end"), _OTE_END_FAILURE).select(
+    return _parse_once(joined, periods.parse_period_end("end"), _OTE_END_FAILURE, "ote_mappings").select(
         *scope,
         *extra,
         "ote_mappings",
@@ -227,48 +231,52 @@ def earned_lines(
     )
 
 
+def sum_of_employees(rows: DataFrame, key: list[str], sums: dict[str, Column]) -> DataFrame:
+    """``sums`` per ``key`` without the groups that have no employee.
+
+    Those rows are summed and only then left out, by a condition on their
+    count: Spark can't move it below the sum, so their dates are checked too.
+    """
+    found = rows.groupBy(*key).agg(*(c.alias(n) for n, c in sums.items()), F.count(F.lit(1)).alias("_rows"))
+    return found.where(
+        F.when(F.col("employee_code").isNull(), -F.col("_rows")).otherwise(F.col("_rows")) > 0
+    ).drop("_rows")
+
+
 def sum_payable(
     payslips: DataFrame,
     pay_codes: DataFrame,
     rate: Decimal | str | float = money.DEFAULT_RATE,
     treatment: str = TREATMENT_COLUMN,
-    drop_null_employee: bool = True,
     scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """Exact sums of OTE ``amount`` and ``super_payable`` per employee, year and quarter.
 
-    With ``drop_null_employee=False`` the null-employee group is kept, so
-    that its lines still pass the date check; the caller drops it later.
+    Lines without an employee are left out, but their dates are checked.
     """
+    places = money.places(payslips, "amount")
     lines = earned_lines(payslips, pay_codes, rate, treatment, scope)
-    if drop_null_employee:
-        lines = lines.where(F.col("employee_code").isNotNull())
-    return (
-        lines.groupBy(*scope, *KEY)
-        .agg(
-            money.sum_or_zero("amount").cast(money.TOTAL_TYPE).alias("amount"),
-            money.sum_or_zero("super_payable").cast(money.PRICED_TYPE).alias("super_payable"),
-        )
-    )
+    return sum_of_employees(lines, [*scope, *KEY], {
+        "amount": money.sum_or_zero("amount").cast(f"decimal(38,{places})"),
+        "super_payable": money.sum_or_zero("super_payable").cast(f"decimal(38,{places + 4})"),
+    })
 
 
 def sum_disbursed(
     disbursements: DataFrame,
     grace_days: int = periods.GRACE_DAYS,
-    drop_null_employee: bool = True,
     scope: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Exact sum of ``sgc_amount`` per employee and payment-window year and quarter."""
+    """Exact sum of ``sgc_amount`` per employee and payment-window year and quarter.
+
+    Payments without an employee are left out, but their times are checked.
+    """
     require_columns(disbursements, "disbursements")
     tagged = tag_payment_period(
         disbursements.select(*scope, "employee_code", "payment_made", "sgc_amount"), grace_days
     )
-    if drop_null_employee:
-        tagged = tagged.where(F.col("employee_code").isNotNull())
-    return (
-        tagged.groupBy(*scope, *KEY)
-        .agg(money.sum_or_zero("sgc_amount").cast(money.TOTAL_TYPE).alias("sgc_amount"))
-    )
+    total = f"decimal(38,{money.places(disbursements, 'sgc_amount')})"
+    return sum_of_employees(tagged, [*scope, *KEY], {"sgc_amount": money.sum_or_zero("sgc_amount").cast(total)})
 
 
 def rename_payable_totals(summed: DataFrame) -> DataFrame:
@@ -288,24 +296,22 @@ def quarterly_payable(
     pay_codes: DataFrame,
     rate: Decimal | str | float = money.DEFAULT_RATE,
     treatment: str = TREATMENT_COLUMN,
-    drop_null_employee: bool = True,
     scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """OTE and contribution owed per employee and calendar quarter, unrounded."""
     return rename_payable_totals(
-        sum_payable(payslips, pay_codes, rate, treatment, drop_null_employee, scope)
+        sum_payable(payslips, pay_codes, rate, treatment, scope)
     )
 
 
 def quarterly_disbursed(
     disbursements: DataFrame,
     grace_days: int = periods.GRACE_DAYS,
-    drop_null_employee: bool = True,
     scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """Contribution paid per employee and payment-window quarter, unrounded."""
     return rename_disbursed_totals(
-        sum_disbursed(disbursements, grace_days, drop_null_employee, scope)
+        sum_disbursed(disbursements, grace_days, scope)
     )
 
 
@@ -333,12 +339,8 @@ def zero_fill(ledger: DataFrame) -> DataFrame:
     """Replace null totals with 0, keeping their decimal types."""
     return ledger.withColumns(
         {
-            c: F.coalesce(F.col(c), F.lit(0)).cast(t)
-            for c, t in (
-                ("total_ote", money.TOTAL_TYPE),
-                ("total_super_payable", money.PRICED_TYPE),
-                ("total_disbursed", money.TOTAL_TYPE),
-            )
+            c: F.coalesce(F.col(c), F.lit(0)).cast(ledger.schema[c].dataType)
+            for c in ("total_ote", "total_super_payable", "total_disbursed")
         }
     )
 
@@ -346,7 +348,8 @@ def zero_fill(ledger: DataFrame) -> DataFrame:
 def variance_column(filled: DataFrame) -> DataFrame:
     """Add ``variance = total_super_payable - total_disbursed``; positive means underpaid."""
     return filled.withColumn(
-        "variance", money.exact_difference("total_super_payable", "total_disbursed")
+        "variance",
+        money.exact_difference("total_super_payable", "total_disbursed", money.places(filled, "total_super_payable", 8)),
     )
 
 
@@ -355,14 +358,9 @@ def quarterly_variance(
 ) -> DataFrame:
     """Owed against paid per employee and quarter, keeping one-sided periods, unrounded.
 
-    Rows with a null ``employee_code`` are dropped here, after the join: a
-    full outer join stops Catalyst from pushing the filter down, so null-
-    employee lines still go through the date check on their way.
+    The totals come without rows that have no employee.
     """
-    joined = ledger_full_join(payable, disbursed, scope).where(
-        F.col("employee_code").isNotNull()
-    )
-    return variance_column(zero_fill(joined))
+    return variance_column(zero_fill(ledger_full_join(payable, disbursed, scope)))
 
 
 def reconciliation_ledger(
@@ -379,12 +377,8 @@ def reconciliation_ledger(
     Fails at run time if an OTE line's ``end`` or any ``payment_made`` does
     not parse, whatever its employee code.
     """
-    payable = quarterly_payable(
-        payslips, pay_codes, rate, treatment, drop_null_employee=False, scope=scope
-    )
-    disbursed = quarterly_disbursed(
-        disbursements, grace_days, drop_null_employee=False, scope=scope
-    )
+    payable = quarterly_payable(payslips, pay_codes, rate, treatment, scope=scope)
+    disbursed = quarterly_disbursed(disbursements, grace_days, scope=scope)
     return quarterly_variance(payable, disbursed, scope)
 
 

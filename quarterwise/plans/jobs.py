@@ -36,13 +36,15 @@ REPORT_SCHEMA = (
     ("variance", money.REPORT_TYPE),
 )
 
+# Cells may have more places than the payroll tables; none is cut before the sums.
+CELL_AMOUNT = "decimal(20,8)"
 STAGED_TYPES = {
     wb.PAYSLIPS_SHEET: (
-        ("employee_code", "bigint"), ("code", "string"), ("amount", "decimal(18,4)"), ("end", "string"),
+        ("employee_code", "bigint"), ("code", "string"), ("amount", CELL_AMOUNT), ("end", "string"),
     ),
     wb.PAY_CODES_SHEET: (("pay_code", "string"), (TREATMENT_COLUMN, "string")),
     wb.DISBURSEMENTS_SHEET: (
-        ("employee_code", "bigint"), ("payment_made", "string"), ("sgc_amount", "decimal(18,4)"),
+        ("employee_code", "bigint"), ("payment_made", "string"), ("sgc_amount", CELL_AMOUNT),
     ),
 }
 
@@ -95,9 +97,9 @@ def stage_workbooks(
         of_sheet = rows.where(F.col("sheet") == sheet)
         names = {r[0] for r in of_sheet.select(F.explode(F.map_keys("cells"))).distinct().collect()}
         required = list(wb.SHEET_COLUMNS[sheet])
-        columns = required + sorted(names - set(required))
+        columns = csv_sink.column_names(["path", "row_no", *required], sorted(names - set(required)))
         table = of_sheet.select(
-            "path", "row_no", *(F.col("cells").getItem(c).alias(c) for c in columns)
+            "path", "row_no", *(F.col("cells").getItem(c).alias(columns[c]) for c in [*required, *sorted(names - set(required))])
         )
         folders[sheet] = csv_sink.publish_csv(spark, table, f"{output}/{sheet}", mode)
     return rows, folders
@@ -112,28 +114,37 @@ def workbook_to_csv(
     return rows
 
 
-def read_staged(spark: SparkSession, folders: dict[str, str]):
+def read_staged(spark: SparkSession, folders: dict[str, str], employee_type: str = "bigint"):
     """The staged CSV tables read back by header name as typed payroll tables with ``path``."""
     out = []
     for sheet in wb.REQUIRED_SHEETS:
-        schema = (("path", "string"), ("row_no", "bigint"), *STAGED_TYPES[sheet])
+        types = [(n, employee_type if n == "employee_code" else t) for n, t in STAGED_TYPES[sheet]]
+        schema = (("path", "string"), ("row_no", "bigint"), *types)
         out.append(csv_source.read_csv_by_header(spark, folders[sheet], schema).drop("row_no"))
     return tuple(out)
 
 
 def reconcile_workbooks(
-    spark: SparkSession, workbooks: DataFrame, output: str, mode: str = publish.OVERWRITE
+    spark: SparkSession, workbooks: DataFrame, output: str, mode: str = publish.OVERWRITE,
+    employee_type: str = "bigint",
 ) -> DataFrame:
     """Reconcile each workbook alone and write the report as CSV and as workbooks.
 
+    ``employee_type='string'`` takes employee codes that are not numbers.  In
+    skip mode, if both reports are there, the stored one is returned and no
+    workbook is read.
+
     Steps: stage the sheets as CSV; read them back by header name; build
     the report per path and materialise it in a checkpoint, which fails
     before anything is written if an OTE line's end or a payment time does
     not parse; then publish the report as CSV sorted by key and as
     ``.xlsx`` files per year.
     """
+    if all(publish.is_kept(spark, f"{output}/{name}", mode) for name in ("report_csv", "report_xlsx")):
+        types = [(n, employee_type if n == "employee_code" else t) for n, t in REPORT_SCHEMA]
+        return csv_source.read_csv_by_header(spark, f"{output}/report_csv", (("path", "string"), *types))
     _, folders = stage_workbooks(workbooks, f"{output}/staged", mode)
-    payslips, pay_codes, disbursements = read_staged(spark, folders)
+    payslips, pay_codes, disbursements = read_staged(spark, folders, employee_type)
     report = rc.reconcile(
         payslips, pay_codes, disbursements, sort=False, scope=("path",)
     ).checkpoint(eager=True)
@@ -193,6 +204,13 @@ def reconciliation_checked(
 # ---------------------------------------------------------------------------
 
 
+def stored_report(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Write the report to a new catalog table, sorted by key, and return the table."""
+    table = table or f"quarterwise_report_{uuid.uuid4().hex[:12]}"
+    table_sink.write_sorted_report(_report(spark, base_dir), table)
+    return spark.table(table)
+
+
 def read_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """A report CSV folder read back by header name with report types."""
     return csv_source.read_csv_by_header(spark, folder, REPORT_SCHEMA)

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from quarterwise.functions import money, periods
 from quarterwise.operators import analytics, audits
 from quarterwise.operators import reconcile as rc
-from quarterwise.sinks.tables import ensure_checkpoint_dir
 from quarterwise.sources.tables import TREATMENT_COLUMN, load_payroll
 
 
@@ -39,6 +38,11 @@ def reconciliation_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return rc.reconcile(t.payslips, t.pay_codes, t.disbursements)
 
 
+def _unsorted_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return rc.reconcile(t.payslips, t.pay_codes, t.disbursements, sort=False)
+
+
 def reconciliation_at_rate(
     spark: SparkSession, base_dir: str, rate: Decimal | str | float = money.DEFAULT_RATE
 ) -> DataFrame:
@@ -66,14 +70,10 @@ def report_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_sort(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every report row with its 1-based position in key order.
 
-    Numbering takes two passes over the report (rows per block, then each
-    row's place), so the report is checkpointed once to the session's
-    shared checkpoint folder and both passes read it instead of
-    recomputing it from the inputs.  This runs the report at call time.
+    This runs the report at call time and stores it once in the session's
+    shared checkpoint folder.
     """
-    ensure_checkpoint_dir(spark)
-    report = rc.finish_report(quarterly_variance(spark, base_dir), sort=False).checkpoint(eager=True)
-    return analytics.report_positions(report)
+    return analytics.report_positions(rc.finish_report(quarterly_variance(spark, base_dir), sort=False))
 
 
 def quarterly_payable(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -344,12 +344,12 @@ def input_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def underpaid_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report rows where contribution paid fell short of contribution owed."""
-    return analytics.underpaid_quarters(reconciliation_from_tables(spark, base_dir))
+    return analytics.underpaid_quarters(_unsorted_report(spark, base_dir))
 
 
 def overpaid_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report rows where more was paid than owed."""
-    return analytics.overpaid_quarters(reconciliation_from_tables(spark, base_dir))
+    return analytics.overpaid_quarters(_unsorted_report(spark, base_dir))
 
 
 def employee_variance_totals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,11 +21,11 @@ from quarterwise.streaming import totals
 def stream_location(spark: SparkSession, base_dir: str, name: str) -> str:
     """Where to stream table ``name`` from: its folder, or a glob naming its single file.
 
-    A file stream reads folders; a table stored as one file is matched by
-    a glob so that the stream still reads just that file.
+    A file stream reads folders or globs; for a table stored as one file a
+    one-letter choice in its name makes a glob that matches that file alone.
     """
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    return path if storage.is_dir(spark, path) else path + "*"
+    return path if storage.is_dir(spark, path) else f"{path[:-1]}[{path[-1]}]"
 
 
 def _where(spark: SparkSession, name: str, table: str | None, checkpoint: str | None):

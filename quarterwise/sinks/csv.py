@@ -21,6 +21,23 @@ CSV_OPTIONS = {
 }
 
 
+def column_names(taken: list[str], more: list[str]) -> dict[str, str]:
+    """A CSV column name for each of ``taken`` and ``more``.
+
+    ``taken`` keep theirs.  In the others line breaks become blanks, and a name
+    that differs from an earlier one only in case gets a number.
+    """
+    names, used = {name: name for name in taken}, {name.lower() for name in taken}
+    for name in more:
+        plain = new = " ".join(name.splitlines()) or "column"
+        number = 2
+        while new.lower() in used:
+            new, number = f"{plain} ({number})", number + 1
+        used.add(new.lower())
+        names[name] = new
+    return names
+
+
 def write_csv_folder(df: DataFrame, folder: str) -> None:
     """Write ``df`` as CSV part files with a header into a new ``folder``."""
     df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(folder)

@@ -1,17 +1,14 @@
-"""Atomic publication of a written folder.
-
-A report is written into a fresh run folder ``<target>/runs/<run id>`` and
-only then published by adding a commit file ``<target>/commits/<n>``
-naming it.  Readers follow the newest commit.  A job stopped at any point
-before its commit leaves the previous report (or none) visible and never a
-partial one; a rerun writes a new run folder and commits it.  Nothing is
-deleted: earlier runs stay on storage, unreferenced, for the storage's own
-retention rules to clear.
+"""Publication of a written folder, whole or not at all.
+
+A run writes into a folder beside its target whose name starts with ``_``, so
+readers of the target's parent pass it over.  Only when it is complete is it
+renamed to the target, which any reader can then open as it is.  A folder that
+was there before is renamed aside first; nothing is deleted, and the storage's
+own retention rules can clear what is left.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Callable
 
@@ -23,30 +20,27 @@ OVERWRITE = "overwrite"
 SKIP = "skip"
 
 
-def current_run(spark: SparkSession, target: str) -> str | None:
-    """Folder of the newest committed run under ``target``, or None."""
-    commits = [n for n in storage.list_names(spark, f"{target}/commits") if not n.startswith("_")]
-    if not commits:
-        return None
-    return f"{target}/runs/{storage.read_text(spark, f'{target}/commits/{commits[-1]}').strip()}"
+def is_kept(spark: SparkSession, target: str, mode: str) -> bool:
+    """True when ``mode`` leaves an existing ``target`` as it is, so that nothing need be computed."""
+    if mode not in (OVERWRITE, SKIP):
+        raise ValueError(f"mode must be {OVERWRITE!r} or {SKIP!r}, not {mode!r}")
+    return mode == SKIP and storage.exists(spark, target)
 
 
-def publish(
-    spark: SparkSession, target: str, write: Callable[[str], None], mode: str = OVERWRITE
-) -> str:
-    """Run ``write(folder)`` into a new run folder and commit it; return the published folder.
+def publish(spark: SparkSession, target: str, write: Callable[[str], None], mode: str = OVERWRITE) -> str:
+    """Run ``write(folder)`` into a hidden folder and rename it to ``target``; return ``target``.
 
-    ``mode='skip'`` returns the existing published folder untouched when
-    there is one; ``'overwrite'`` (the default) publishes a new run over it.
+    ``mode='skip'`` leaves an existing target untouched; ``'overwrite'`` (the
+    default) replaces it.
     """
-    if mode not in (OVERWRITE, SKIP):
-        raise ValueError(f"mode must be {OVERWRITE!r} or {SKIP!r}, not {mode!r}")
-    existing = current_run(spark, target)
-    if mode == SKIP and existing is not None:
-        return existing
-    run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    folder = f"{target}/runs/{run_id}"
-    write(folder)
-    storage.make_dirs(spark, f"{target}/commits")
-    storage.write_text(spark, f"{target}/commits/{run_id}", run_id)
-    return folder
+    target = target.rstrip("/")
+    if is_kept(spark, target, mode):
+        return target
+    parent, _, name = target.rpartition("/")
+    run = uuid.uuid4().hex[:12]
+    staged = f"{parent}/_{name}-{run}"
+    write(staged)
+    if storage.exists(spark, target):
+        storage.rename(spark, target, f"{parent}/_{name}-before-{run}")
+    storage.rename(spark, staged, target)
+    return target

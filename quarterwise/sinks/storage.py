@@ -23,60 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries directly under ``folder``; empty when it does not exist."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p))
-
-
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    """Full paths of the files under ``folder``, recursively, ending in ``suffix``."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        path = it.next().getPath().toString()
-        if path.endswith(suffix):
-            out.append(path)
-    return sorted(out)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to ``path`` as a whole: written aside first, then renamed into place."""
+def rename(spark: SparkSession, path: str, new: str) -> None:
+    """Rename a file or folder; fails if the store does not."""
     fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not publish {path}")
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.mkdirs(p)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"could not rename {path} to {new}")
 
 
 def session_location(spark: SparkSession, name: str) -> str:

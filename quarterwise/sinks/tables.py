@@ -1,12 +1,12 @@
 """The report as a catalog table partitioned by year, kept current by upserts.
 
 Two tables are kept side by side: the rounded report and its exact
-ledger (unrounded totals per employee and quarter).  An upsert adds a
-batch's exact totals to the ledger rows of the years the batch touches,
-rounds the result and replaces just those year partitions of both tables
-with Spark's dynamic partition overwrite.  Exact sums add up to exactly
-the sums over all rows, so each touched period equals a recomputation
-from all its rows, and keys stay unique because the merge groups by key.
+ledger (unrounded totals per batch, employee and quarter).  An upsert stores
+the batch's exact totals in the ledger, sums the years it touches over all
+batches, rounds the result and replaces just those years of the report with
+Spark's dynamic partition overwrite.  Exact sums add up to exactly the sums
+over all rows, so each touched period equals a recomputation from all its
+rows, and keys stay unique because the merge groups by key.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from quarterwise.functions import money
 from quarterwise.operators import reconcile as rc
 from quarterwise.sinks import storage
 
-LEDGER_COLUMNS = ["employee_code", "quarter", "total_ote", "total_super_payable", "total_disbursed", "year"]
+LEDGER_COLUMNS = ["employee_code", "quarter", "total_ote", "total_super_payable", "total_disbursed", "batch", "year"]
 REPORT_TABLE_COLUMNS = [
     "employee_code", "quarter", "total_ote", "total_super_payable", "total_disbursed", "variance", "year"
 ]
@@ -35,11 +35,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(folder)
 
 
-def _overwrite_years(df: DataFrame, table: str, columns: list[str]) -> None:
+def _overwrite(df: DataFrame, table: str, columns: list[str], parts: tuple[str, ...] = ("year",)) -> None:
+    """Store ``df`` in ``table``, replacing the partitions it has rows for.
+
+    Rows are gathered by partition before writing, and large partitions split
+    again, so each gets few files whatever the number of tasks before.
+    """
     spark = df.sparkSession
-    ordered = df.select(*columns)
+    ordered = df.select(*columns).hint("rebalance", *(F.col(c) for c in parts))
     if not spark.catalog.tableExists(table):
-        ordered.write.format("parquet").partitionBy("year").saveAsTable(table)
+        ordered.write.format("parquet").partitionBy(*parts).saveAsTable(table)
         return
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
@@ -50,9 +55,14 @@ def _overwrite_years(df: DataFrame, table: str, columns: list[str]) -> None:
         spark.conf.set(key, before)
 
 
+def write_sorted_report(report: DataFrame, table: str) -> None:
+    """Store the report as ``table``, its files in key order."""
+    report.orderBy(*rc.KEY).write.format("parquet").saveAsTable(table)
+
+
 def write_report_by_year(report: DataFrame, table: str) -> None:
     """Create ``table`` from the report, or replace the years present in ``report``."""
-    _overwrite_years(report, table, REPORT_TABLE_COLUMNS)
+    _overwrite(report, table, REPORT_TABLE_COLUMNS)
 
 
 def read_report_table(spark: SparkSession, table: str) -> DataFrame:
@@ -70,38 +80,31 @@ def _rounded(ledger: DataFrame) -> DataFrame:
 def upsert(
     spark: SparkSession,
     table: str,
+    batch: str,
     payslips: DataFrame,
     pay_codes: DataFrame,
     disbursements: DataFrame,
 ) -> None:
     """Merge a batch of payslip lines and payments into the stored report ``table``.
 
-    Only the year partitions the batch touches are rewritten; a touched
-    key's totals are its stored exact totals plus the batch's.
+    ``batch`` names the batch.  The ledger keeps every batch's exact totals as
+    a partition of that name, and the report's touched years are summed from it
+    anew.  So a batch stopped half-way, or given again, replaces its own totals
+    and never counts twice.
     """
-    batch = rc.zero_fill(
-        rc.ledger_full_join(
-            rc.quarterly_payable(payslips, pay_codes, drop_null_employee=False),
-            rc.quarterly_disbursed(disbursements, drop_null_employee=False),
-        ).where(F.col("employee_code").isNotNull())
+    totals = rc.zero_fill(
+        rc.ledger_full_join(rc.quarterly_payable(payslips, pay_codes), rc.quarterly_disbursed(disbursements))
     )
-    ledger_name = ledger_table(table)
-    if not spark.catalog.tableExists(ledger_name):
-        merged = batch
-    else:
-        years = [r[0] for r in batch.select("year").distinct().collect()]
-        stored = spark.table(ledger_name).where(F.col("year").isin(years))
-        both = stored.select(*batch.columns).unionByName(batch)
-        merged = both.groupBy(*rc.KEY).agg(
-            F.sum("total_ote").cast(money.TOTAL_TYPE).alias("total_ote"),
-            F.sum("total_super_payable").cast(money.PRICED_TYPE).alias("total_super_payable"),
-            F.sum("total_disbursed").cast(money.TOTAL_TYPE).alias("total_disbursed"),
-        )
-    # The stored tables are read above and replaced below: cut the lineage first.
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    _overwrite_years(merged, ledger_name, LEDGER_COLUMNS)
-    _overwrite_years(_rounded(merged), table, REPORT_TABLE_COLUMNS)
+    ledger = ledger_table(table)
+    _overwrite(totals.withColumn("batch", F.lit(batch)), ledger, LEDGER_COLUMNS, ("batch", "year"))
+    stored = spark.table(ledger)
+    touched = stored.where(F.col("batch") == batch).select("year").distinct()
+    merged = stored.join(touched, "year").groupBy(*rc.KEY).agg(
+        F.sum("total_ote").cast(money.TOTAL_TYPE).alias("total_ote"),
+        F.sum("total_super_payable").cast(money.PRICED_TYPE).alias("total_super_payable"),
+        F.sum("total_disbursed").cast(money.TOTAL_TYPE).alias("total_disbursed"),
+    )
+    _overwrite(_rounded(merged), table, REPORT_TABLE_COLUMNS)
 
 
 def replace_keys(updates: DataFrame, table: str, columns: list[str]) -> None:
@@ -113,7 +116,7 @@ def replace_keys(updates: DataFrame, table: str, columns: list[str]) -> None:
     """
     spark = updates.sparkSession
     if not spark.catalog.tableExists(table):
-        _overwrite_years(updates, table, columns)
+        _overwrite(updates, table, columns)
         return
     years = [r[0] for r in updates.select("year").distinct().collect()]
     if not years:
@@ -123,4 +126,4 @@ def replace_keys(updates: DataFrame, table: str, columns: list[str]) -> None:
     )
     merged = kept.select(*columns).unionByName(updates.select(*columns))
     ensure_checkpoint_dir(spark)
-    _overwrite_years(merged.checkpoint(eager=True), table, columns)
+    _overwrite(merged.checkpoint(eager=True), table, columns)

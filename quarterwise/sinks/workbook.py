@@ -1,8 +1,7 @@
 """The report as Excel workbooks: one sheet per file, one or more files per year.
 
-Each year's rows are numbered in key order without sorting the whole
-report in one task: rows are counted per block of employee codes, the
-block counts become offsets, and each row's place in its block is added.
+Each year's rows are numbered in key order over range partitions, so no
+task sorts a whole year.
 The numbers split a year into files of at most ``MAX_DATA_ROWS`` rows;
 Spark then sends each file's rows to one task, sorted by key, and the
 task streams them into the file.  File names follow from year and part
@@ -18,9 +17,10 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterwise.operators.analytics import numbered
 from quarterwise.operators.reconcile import REPORT_COLUMNS
 from quarterwise.sources import xlsx
 
@@ -28,37 +28,9 @@ MAX_DATA_ROWS = xlsx.MAX_DATA_ROWS
 SHEET_NAME = "Report"
 MONEY_COLUMNS = {"total_ote", "total_super_payable", "total_disbursed", "variance"}
 
-# Employee codes per counting block; a block's rows always fit one task.
-POSITION_BLOCK = 100_000
-
 WRITTEN_SCHEMA = "file string, rows bigint"
 
 
-def year_positions(
-    report: DataFrame, order: tuple[str, ...] = ("employee_code", "quarter"),
-    block: int = POSITION_BLOCK,
-) -> DataFrame:
-    """The report with ``_pos``, each row's 1-based place within its year in ``order``.
-
-    ``order`` must start with ``employee_code``, the column blocks are cut on.
-    """
-    blocked = report.withColumn("_block", F.floor(F.col("employee_code") / F.lit(block)))
-    counts = blocked.groupBy("year", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "year",
-        "_block",
-        (F.sum("_n").over(Window.partitionBy("year").orderBy("_block")) - F.col("_n")).alias(
-            "_offset"
-        ),
-    )
-    inside = Window.partitionBy("year", "_block").orderBy(*order)
-    # One offset row per year and block; adaptive execution broadcasts it
-    # once its measured size is known to be small.
-    return blocked.join(offsets, ["year", "_block"]).withColumn(
-        "_pos", F.col("_offset") + F.row_number().over(inside)
-    )
-
-
 def _writer(folder: str, columns: list[str]):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = pafs.FileSystem.from_uri(folder)
@@ -102,7 +74,7 @@ def write_report_workbooks(
     Each year gets files of at most ``max_rows`` rows sorted by ``order``
     within the year; ``folder`` and its parents are created when missing.
     """
-    positioned = year_positions(report.select(*columns), order).withColumn(
+    positioned = numbered(report.select(*columns), "_pos", list(order), within=("year",)).withColumn(
         "_part", ((F.col("_pos") - 1) / F.lit(max_rows)).cast("int")
     )
     ordered = (

@@ -40,8 +40,13 @@ SHEET_COLUMNS = {
 # Compressed workbook bytes per decoding task.
 TARGET_PARTITION_BYTES = 64 * 1024 * 1024
 
+# Rows of a workbook held in memory at once.
+ROWS_AT_ONCE = 20_000
+
 ROWS_SCHEMA = "path string, sheet string, row_no bigint, header array<string>, cells array<string>"
-INVENTORY_SCHEMA = "path string, sheet string, header array<string>, data_rows bigint"
+INVENTORY_SCHEMA = (
+    "path string, sheet string, header array<string>, data_rows bigint, required boolean, missing_required array<string>"
+)
 
 
 def read_workbook_files(spark: SparkSession, location: str) -> DataFrame:
@@ -79,6 +84,9 @@ def _decode_rows(sheets: tuple[str, ...] | None, require: bool):
                                 _check_header(path, sheet, header)
                             continue
                         out.append((path, sheet, row_no, header, values))
+                        if len(out) >= ROWS_AT_ONCE:
+                            yield pd.DataFrame(out, columns=["path", "sheet", "row_no", "header", "cells"])
+                            out = []
                     if header is None and require:
                         raise xlsx.WorkbookError(f"{path}: sheet {sheet} has no header row")
                 if out:
@@ -95,13 +103,14 @@ def _check_header(path: str, sheet: str, header: list) -> None:
 
 
 def _unique_names(values: list) -> list:
-    """Header texts with repeats after the first blanked, so each name binds one column."""
-    seen = set()
+    """Header texts, each once: repeats get a number, blanks the number of their column."""
     out = []
-    for v in values:
-        out.append(None if v in seen else v)
-        if v is not None:
-            seen.add(v)
+    for place, v in enumerate(values, 1):
+        name = plain = v if v is not None else f"column {place}"
+        number = 2
+        while name in out or (name != plain and name in values):
+            name, number = f"{plain} ({number})", number + 1
+        out.append(name)
     return out
 
 
@@ -157,38 +166,6 @@ def staged_rows(workbooks: DataFrame) -> DataFrame:
     return rows.select("path", "sheet", "row_no", cell_map().alias("cells"))
 
 
-def payroll_from_workbooks(workbooks: DataFrame):
-    """``(payslips, pay_codes, disbursements)`` typed from the sheets, each with ``path``.
-
-    Amounts are cast from the cell's decimal text to ``decimal(18,4)`` and
-    employee codes to ``bigint``; text that does not convert becomes null.
-    """
-    checked = sheet_rows(workbooks, REQUIRED_SHEETS, require=True)
-    for sheet, cols in SHEET_COLUMNS.items():
-        checked = require_headers(checked, sheet, cols)
-
-    def of(sheet: str) -> DataFrame:
-        return checked.where(F.col("sheet") == sheet)
-
-    payslips = of(PAYSLIPS_SHEET).select(
-        "path",
-        cell("employee_code").try_cast("bigint").alias("employee_code"),
-        cell("code").alias("code"),
-        cell("amount").try_cast("decimal(18,4)").alias("amount"),
-        cell("end").alias("end"),
-    )
-    pay_codes = of(PAY_CODES_SHEET).select(
-        "path", cell("pay_code").alias("pay_code"), cell(TREATMENT_COLUMN).alias(TREATMENT_COLUMN)
-    )
-    disbursements = of(DISBURSEMENTS_SHEET).select(
-        "path",
-        cell("employee_code").try_cast("bigint").alias("employee_code"),
-        cell("payment_made").alias("payment_made"),
-        cell("sgc_amount").try_cast("decimal(18,4)").alias("sgc_amount"),
-    )
-    return payslips, pay_codes, disbursements
-
-
 def require_headers_condition(sheet: str, columns: tuple[str, ...]) -> Column:
     """True for rows whose header has ``columns``; raises for the first row that lacks one."""
     missing = F.array_except(
@@ -210,27 +187,20 @@ def sheet_inventory(workbooks: DataFrame) -> DataFrame:
 
     def inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
+            out, rows = [], []
             for path, content in zip(batch["path"], batch["content"]):
-                for sheet, rows in xlsx.read_workbook(content):
+                for sheet, cells in xlsx.read_workbook(content):
                     header, n = None, 0
-                    for i, (_, values) in enumerate(rows):
+                    for i, (_, values) in enumerate(cells):
                         if i == 0:
                             header = values
                         else:
                             n += 1
-                    out.append((path, sheet, header, n))
-            yield pd.DataFrame(out, columns=["path", "sheet", "header", "data_rows"])
+                    out.append((path, sheet, header, n, sheet in REQUIRED_SHEETS))
+                missing = sorted(set(REQUIRED_SHEETS) - {row[1] for row in out if row[0] == path})
+                rows += [(*row, missing) for row in out]
+                out = []
+            yield pd.DataFrame(rows, columns=["path", "sheet", "header", "data_rows", "required", "missing_required"])
 
     files = spread_by_size(workbooks.select("path", "content", "length")).select("path", "content")
-    sheets = files.mapInPandas(inventory, INVENTORY_SCHEMA)
-    required = F.array(*(F.lit(s) for s in sorted(REQUIRED_SHEETS)))
-    present = sheets.groupBy("path").agg(F.collect_set("sheet").alias("_sheets"))
-    return sheets.join(present, "path").select(
-        "path",
-        "sheet",
-        "header",
-        "data_rows",
-        F.col("sheet").isin(*REQUIRED_SHEETS).alias("required"),
-        F.array_sort(F.array_except(required, F.col("_sheets"))).alias("missing_required"),
-    )
+    return files.mapInPandas(inventory, INVENTORY_SCHEMA)

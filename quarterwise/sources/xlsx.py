@@ -33,6 +33,8 @@ DATE_FORMAT_IDS = frozenset({14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47})
 
 # Headers whose date cells are shown with their time of day.
 TIME_HEADERS = frozenset({"payment_made"})
+# Header of the column that holds days, whatever time a date cell has.
+DAY_HEADER = "end"
 
 _EPOCH = dt.datetime(1899, 12, 30)
 _EARLY_EPOCH = dt.datetime(1899, 12, 31)
@@ -80,6 +82,14 @@ def serial_to_datetime(serial: float) -> dt.datetime:
     return base + dt.timedelta(seconds=round(serial * 86400))
 
 
+def _serial_shift(z: zipfile.ZipFile) -> int:
+    """Days between the workbook's date system and the one of 1900: 1462 where it counts from 1904."""
+    for el in ET.fromstring(z.read("xl/workbook.xml")).iter():
+        if _local(el.tag) == "workbookPr" and el.get("date1904", "0") in ("1", "true"):
+            return 1462
+    return 0
+
+
 def _is_date_format(code: str) -> bool:
     stripped = _QUOTED.sub("", code).lower()
     return any(ch in stripped for ch in "dmyhs") and "general" not in stripped
@@ -144,7 +154,7 @@ def sheet_parts(z: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
-def _cell_text(c: ET.Element, strings: list[str], date_styles: set[int], time_col: bool):
+def _cell_text(c: ET.Element, strings: list[str], date_styles: set[int], column: str | None, days: int):
     kind = c.get("t", "n")
     v = None
     inline = None
@@ -165,20 +175,21 @@ def _cell_text(c: ET.Element, strings: list[str], date_styles: set[int], time_co
     if kind == "b":
         return "TRUE" if v.strip() == "1" else "FALSE"
     if int(c.get("s", "0")) in date_styles:
-        moment = serial_to_datetime(float(v))
-        if time_col or moment.time() != dt.time(0):
+        moment = serial_to_datetime(float(v) + days)
+        if column in TIME_HEADERS or column != DAY_HEADER and moment.time() != dt.time(0):
             return moment.strftime("%Y-%m-%dT%H:%M:%S")
         return moment.strftime("%Y-%m-%d")
     return number_text(v)
 
 
 def iter_sheet_rows(
-    z: zipfile.ZipFile, part: str, strings: list[str], date_styles: set[int]
+    z: zipfile.ZipFile, part: str, strings: list[str], date_styles: set[int], days: int = 0
 ) -> Iterator[tuple[int, list]]:
     """``(worksheet row number, cell texts by column)`` for every row with a cell.
 
     The first row yielded is taken as the header, and date cells in later
-    rows of a column headed by a time name keep their time of day.
+    rows of a column headed by a time name keep their time of day.  ``days``
+    is added to every date serial.
     """
     header: list | None = None
     next_row = 1
@@ -198,7 +209,7 @@ def iter_sheet_rows(
                     m = _CELL_REF.match(ref)
                     col = _column_index(m.group(1)) if m else col
                 name = header[col] if header is not None and col < len(header) else None
-                text = _cell_text(c, strings, date_styles, name in TIME_HEADERS)
+                text = _cell_text(c, strings, date_styles, name, days)
                 if text is not None:
                     cells[col] = text
                 col += 1
@@ -224,11 +235,11 @@ def read_workbook(content: bytes, sheets: tuple[str, ...] | None = None, require
             if missing:
                 raise WorkbookError(f"workbook lacks sheets {missing}; has {names}")
         strings = _shared_strings(z)
-        date_styles = _date_styles(z)
+        date_styles, days = _date_styles(z), _serial_shift(z)
         for name, part in parts:
             if sheets is not None and name not in sheets:
                 continue
-            yield name, iter_sheet_rows(z, part, strings, date_styles)
+            yield name, iter_sheet_rows(z, part, strings, date_styles, days)
 
 
 # ---------------------------------------------------------------------------

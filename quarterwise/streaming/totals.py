@@ -25,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarterwise.functions import money, periods
 from quarterwise.operators import reconcile as rc
-from quarterwise.operators.joins import maybe_broadcast
 from quarterwise.sinks import tables as table_sink
 from quarterwise.sources.tables import TREATMENT_COLUMN
 
@@ -64,7 +63,7 @@ def payable_rows(
     period end does not parse fails the query.
     """
     lines = rc.earned_lines(payslips, pay_codes, rate, TREATMENT_COLUMN)
-    return lines.where(F.col("employee_code").isNotNull()).select(
+    return lines.select(
         *rc.KEY,
         F.col("amount").cast(money.TOTAL_TYPE).alias("ote"),
         F.col("super_payable").cast(money.PRICED_TYPE).alias("payable"),
@@ -74,7 +73,7 @@ def payable_rows(
 def disbursed_rows(disbursements: DataFrame) -> DataFrame:
     """Payments of a stream with their payment-window key."""
     tagged = rc.tag_payment_period(disbursements.select("employee_code", "payment_made", "sgc_amount"))
-    return tagged.where(F.col("employee_code").isNotNull()).select(
+    return tagged.select(
         *rc.KEY, F.col("sgc_amount").cast(money.TOTAL_TYPE).alias("paid")
     )
 
@@ -84,14 +83,14 @@ def _sum(c: str, t: str):
 
 
 def payable_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rc.KEY).agg(
-        _sum("ote", money.TOTAL_TYPE).alias("total_ote"),
-        _sum("payable", money.PRICED_TYPE).alias("total_super_payable"),
-    )
+    return rc.sum_of_employees(rows, rc.KEY, {
+        "total_ote": _sum("ote", money.TOTAL_TYPE),
+        "total_super_payable": _sum("payable", money.PRICED_TYPE),
+    })
 
 
 def disbursed_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rc.KEY).agg(_sum("paid", money.TOTAL_TYPE).alias("total_disbursed"))
+    return rc.sum_of_employees(rows, rc.KEY, {"total_disbursed": _sum("paid", money.TOTAL_TYPE)})
 
 
 def ledger_totals(payable: DataFrame, paid: DataFrame) -> DataFrame:
@@ -104,11 +103,11 @@ def ledger_totals(payable: DataFrame, paid: DataFrame) -> DataFrame:
     zero8 = F.lit(0).cast(money.PRICED_TYPE)
     owed = payable.select(*rc.KEY, "ote", "payable", zero4.alias("paid"))
     made = paid.select(*rc.KEY, zero4.alias("ote"), zero8.alias("payable"), "paid")
-    return owed.unionByName(made).groupBy(*rc.KEY).agg(
-        _sum("ote", money.TOTAL_TYPE).alias("total_ote"),
-        _sum("payable", money.PRICED_TYPE).alias("total_super_payable"),
-        _sum("paid", money.TOTAL_TYPE).alias("total_disbursed"),
-    )
+    return rc.sum_of_employees(owed.unionByName(made), rc.KEY, {
+        "total_ote": _sum("ote", money.TOTAL_TYPE),
+        "total_super_payable": _sum("payable", money.PRICED_TYPE),
+        "total_disbursed": _sum("paid", money.TOTAL_TYPE),
+    })
 
 
 def _report_rows(totals: DataFrame) -> DataFrame:
@@ -130,8 +129,12 @@ def run_into_table(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = shape(batch) if shape is not None else batch
-        table_sink.replace_keys(rows, table, columns)
+        # Read several times while merging, computed once.
+        rows = (shape(batch) if shape is not None else batch).persist()
+        try:
+            table_sink.replace_keys(rows, table, columns)
+        finally:
+            rows.unpersist()
 
     writer = (
         totals.writeStream.outputMode("update")

@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterwise.functions import periods
+from quarterwise.operators import analytics
 from quarterwise.operators import reconcile as rc
 
 D = Decimal
 
-PAYSLIPS = [(1115, "C1", D(1000), "2023-01-30"), (1118, "C2", D(2000), "2023-04-30"), (1115, "C1", D(1500), "2023-05-23")]
+PAYSLIPS = [(71, "C1", D(820), "2022-02-17"), (72, "C2", D(3100), "2022-05-09"), (71, "C1", D(640), "2022-06-21")]
 CODES = [("C1", "OTE"), ("C2", "Not OTE")]
 PAYMENTS = [
-    (1115, "2023-02-15T00:00:00", D(100)), (1118, "2023-05-15T00:00:00", D(200)), (1115, "2023-08-15T00:00:00", D(150)),
+    (71, "2022-03-03T08:15:00", D(80)), (72, "2022-06-01T17:40:00", D(310)), (71, "2022-09-12T12:00:00", D(55)),
 ]
 
 
@@ -30,45 +31,30 @@ def _tables(spark, key_type="bigint", payslips=PAYSLIPS, codes=CODES, payments=P
 def test_end_to_end_report_in_order(spark):
     rows = [tuple(r) for r in rc.reconcile(*_tables(spark)).collect()]
     assert rows == [
-        (1115, 2023, "Q1", D("1000.00"), D("95.00"), D("100.00"), D("-5.00")),
-        (1115, 2023, "Q2", D("1500.00"), D("142.50"), D("0.00"), D("142.50")),
-        (1115, 2023, "Q3", D("0.00"), D("0.00"), D("150.00"), D("-150.00")),
-        (1118, 2023, "Q2", D("0.00"), D("0.00"), D("200.00"), D("-200.00")),
+        (71, 2022, "Q1", D("820.00"), D("77.90"), D("80.00"), D("-2.10")),
+        (71, 2022, "Q2", D("640.00"), D("60.80"), D("0.00"), D("60.80")),
+        (71, 2022, "Q3", D("0.00"), D("0.00"), D("55.00"), D("-55.00")),
+        (72, 2022, "Q2", D("0.00"), D("0.00"), D("310.00"), D("-310.00")),
     ]
 
 
-def test_single_steps_with_text_employee_codes(spark):
-    payslips = [("E1", "C1", D(1000), "2023-01-30"), ("E2", "C2", D(2000), "2023-04-30"), ("E1", "C1", D(1500), "2023-05-23")]
-    payments = [(e, m, a) for (_, m, a), e in zip(PAYMENTS, ["E1", "E2", "E1"])]
-    lines, codes, paid = _tables(spark, "string", payslips, [("C1", "OTE"), ("C2", "NON-OTE")], payments)
-    payable = rc.quarterly_payable(lines.withColumn("quarter", F.lit("Q1")), codes)
-    assert sorted(tuple(r) for r in payable.select(*rc.KEY, "total_ote", "total_super_payable").collect()) == [
-        ("E1", 2023, "Q1", D(1000), D(95)), ("E1", 2023, "Q2", D(1500), D("142.5")),
-    ]
-    disbursed = rc.quarterly_disbursed(paid)
-    assert sorted(tuple(r) for r in disbursed.select(*rc.KEY, "total_disbursed").collect()) == [
-        ("E1", 2023, "Q1", D(100)), ("E1", 2023, "Q3", D(150)), ("E2", 2023, "Q2", D(200)),
-    ]
-    other_paid = spark.createDataFrame(
-        [("E1", 2023, "Q1", D(100)), ("E1", 2023, "Q2", D(200))],
-        "employee_code string, year bigint, quarter string, total_disbursed decimal(38,4)",
-    )
-    variance = rc.quarterly_variance(payable, other_paid)
-    assert sorted(
-        tuple(r) for r in variance.select(*rc.KEY, "total_ote", "total_super_payable", "total_disbursed", "variance").collect()
-    ) == [
-        ("E1", 2023, "Q1", D(1000), D(95), D(100), D(-5)),
-        ("E1", 2023, "Q2", D(1500), D("142.5"), D(200), D("-57.5")),
-    ]
+def test_text_employee_codes(spark):
+    """Codes such as K-7 pass through every step and the numbering of the report."""
+    name = {71: "K-7", 72: "M-2"}
+    lines = [(name[e], *rest) for e, *rest in PAYSLIPS]
+    payments = [(name[e], *rest) for e, *rest in PAYMENTS]
+    report = rc.reconcile(*_tables(spark, "string", lines, CODES, payments), sort=False)
+    placed = sorted(tuple(r)[:4] for r in analytics.report_positions(report).collect())
+    assert placed == [(1, "K-7", 2022, "Q1"), (2, "K-7", 2022, "Q2"), (3, "K-7", 2022, "Q3"), (4, "M-2", 2022, "Q2")]
 
 
 @pytest.mark.parametrize(
     "quarter, ends, payments",
     [
-        ("Q1", ["01-15", "03-31"], ["01-29", "01-30", "04-28"]),
-        ("Q2", ["04-01", "06-30"], ["04-29", "04-30", "07-28"]),
-        ("Q3", ["07-01", "09-30"], ["07-29", "07-30", "10-28"]),
-        ("Q4", ["10-01", "12-31"], ["10-29", "10-30", "01-26", "01-28"]),
+        ("Q1", ["02-11", "03-31"], ["01-29", "03-02", "04-28"]),
+        ("Q2", ["04-01", "06-30"], ["04-29", "06-14", "07-28"]),
+        ("Q3", ["07-01", "09-30"], ["07-29", "09-05", "10-28"]),
+        ("Q4", ["10-01", "12-31"], ["10-29", "12-24", "01-21", "01-28"]),
     ],
 )
 def test_quarter_boundaries(spark, quarter, ends, payments):

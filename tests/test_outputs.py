@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 from collections import Counter
 from decimal import Decimal
@@ -75,19 +76,23 @@ def test_report_csv_reads_back_equal(spark, small_dir, scratch_dir, small_report
 
 def test_rerun_publishes_one_whole_report(spark, small_dir, scratch_dir, small_report):
     target = os.path.join(scratch_dir, "restart")
-    first = publish.current_run(spark, target)
-    assert first is None
-    jobs.reconciliation_restartable(spark, small_dir, target)
-    once = publish.current_run(spark, target)
-    # A run stopped after writing its folder but before committing leaves nothing visible.
-    half = f"{target}/runs/stopped-{uuid.uuid4().hex}"
-    csv_sink.write_csv_folder(spark.range(3), half)
-    assert publish.current_run(spark, target) == once
-    back = jobs.reconciliation_restartable(spark, small_dir, target)
-    assert publish.current_run(spark, target) != once
-    assert_same_rows(rows_of(back), small_report)
+
+    def stop_while_writing(folder):
+        csv_sink.write_csv_folder(spark.range(3), folder)
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        publish.publish(spark, target, stop_while_writing)
+    assert not os.path.exists(target)
+    for _ in range(2):
+        assert_same_rows(rows_of(jobs.reconciliation_restartable(spark, small_dir, target)), small_report)
+        plain = spark.read.csv(target, header=True)
+        assert plain.columns == rc.REPORT_COLUMNS and plain.count() == sum(small_report.values())
+    assert [n for n in os.listdir(scratch_dir) if not n.startswith("_")] == ["restart"]
+    before = os.listdir(target)
     kept = jobs.reconciliation_restartable(spark, small_dir, target, mode=publish.SKIP)
     assert_same_rows(rows_of(kept), small_report)
+    assert os.listdir(target) == before
 
 
 def test_report_workbooks_read_back_equal_and_split_by_year_and_size(spark, small_dir, scratch_dir, small_report):
@@ -102,7 +107,7 @@ def test_report_workbooks_read_back_equal_and_split_by_year_and_size(spark, smal
     assert back.groupBy("file").agg(F.countDistinct("year").alias("years")).where("years <> 1").count() == 0
 
 
-def test_year_table_and_upsert_equal_a_full_run(spark, small_dir, small_report):
+def test_year_table_and_upsert_equal_a_full_run(spark, small_dir, small_report, monkeypatch):
     t = load_payroll(spark, small_dir)
     table = f"quarterwise_test_{uuid.uuid4().hex[:8]}"
     cutoff = F.lit("2023-07-01").cast("date")
@@ -110,9 +115,17 @@ def test_year_table_and_upsert_equal_a_full_run(spark, small_dir, small_report):
     early_lines = end.isNull() | (end < cutoff)
     day = periods.payment_day("payment_made")
     early_payments = day.isNull() | (day < cutoff)
-    table_sink.upsert(spark, table, t.payslips.where(early_lines), t.pay_codes, t.disbursements.where(early_payments))
-    table_sink.upsert(spark, table, t.payslips.where(~early_lines), t.pay_codes, t.disbursements.where(~early_payments))
-    assert_same_rows(rows_of(table_sink.read_report_table(spark, table)), small_report)
+    first = (t.payslips.where(early_lines), t.pay_codes, t.disbursements.where(early_payments))
+    second = (t.payslips.where(~early_lines), t.pay_codes, t.disbursements.where(~early_payments))
+    table_sink.upsert(spark, table, "first", *first)
+    # Stopped after the ledger is written and before the report is.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(table_sink, "_rounded", lambda ledger: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table_sink.upsert(spark, table, "second", *second)
+    for _ in range(2):
+        table_sink.upsert(spark, table, "second", *second)
+        assert_same_rows(rows_of(table_sink.read_report_table(spark, table)), small_report)
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     assert len(parts) > 1 and all(p.startswith("year=") for p in parts)
 
@@ -188,3 +201,40 @@ def test_stream_resumes_after_stop_without_counting_twice(spark, small_dir, scra
     expected = rc.quarterly_payable(t.payslips, t.pay_codes).select(*rc.KEY, "total_ote", "total_super_payable")
     got = spark.table(table).select(*rc.KEY, "total_ote", "total_super_payable")
     assert_same_rows(rows_of(got), rows_of(expected))
+
+
+def test_stored_report_is_sorted(spark, small_dir, small_report):
+    stored = jobs.stored_report(spark, small_dir)
+    assert_same_rows(rows_of(stored), small_report)
+    keys = [tuple(r)[:3] for r in stored.orderBy(F.input_file_name(), F.col("_metadata.row_index")).collect()]
+    assert keys == sorted(keys)
+
+
+def test_streams_read_only_their_own_table(spark, small_dir, scratch_dir):
+    for name in ("disbursements.parquet", "disbursements.parquet_old"):
+        shutil.copyfile(f"{small_dir}/disbursements.parquet", f"{scratch_dir}/{name}")
+    once = rc.quarterly_disbursed(load_payroll(spark, small_dir).disbursements).select(*rc.KEY, "total_disbursed")
+    assert_same_rows(rows_of(streams.streaming_disbursed_totals(spark, scratch_dir)), rows_of(once))
+
+
+@pytest.mark.parametrize("query", ["quarterly_payable", "payable_lines", "payable_by_pay_code"])
+def test_one_year_can_be_picked(spark, small_dir, query):
+    found = getattr(reports, query)(spark, small_dir)
+    assert found.where("year = 2023").count() == [r["year"] for r in found.collect()].count(2023) > 0
+
+
+def test_bad_dates_fail_without_an_employee_too(spark):
+    lines = spark.createDataFrame(
+        [(None, "A", Decimal(1), "soon"), (1, "A", Decimal(1), "2023-01-31")],
+        "employee_code long, code string, amount decimal(18,4), end string",
+    )
+    codes = spark.createDataFrame([("A", "OTE")], "pay_code string, ote_treament string")
+    paid = spark.createDataFrame([(None, "soon", Decimal(1))], "employee_code long, payment_made string, sgc_amount decimal(18,4)")
+    for found in (rc.quarterly_payable(lines, codes), rc.quarterly_disbursed(paid), rc.reconcile(lines, codes, paid.limit(0))):
+        with pytest.raises(Exception, match="parse|YYYY"):
+            found.collect()
+
+
+def test_payment_time_with_a_line_break_is_invalid(spark):
+    row = spark.sql("SELECT '2023-01-30T00:00:00\\n' AS t").select(periods.parse_payment_time("t"), periods.payment_time_is_valid("t"))
+    assert tuple(row.first()) == (None, False)

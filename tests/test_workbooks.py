@@ -169,7 +169,7 @@ def test_job_reconciles_each_workbook_alone(spark, uploads, scratch_dir):
     expected = Counter(r for path, book in books.items() for r in _expected(path, book))
     assert_same_rows(rows_of(report), expected)
     # The CSV report reads back to the same rows.
-    csv_back = spark.read.option("header", "true").csv(os.path.join(scratch_dir, "out", "report_csv", "runs", "*"))
+    csv_back = spark.read.option("header", "true").csv(os.path.join(scratch_dir, "out", "report_csv"))
     assert csv_back.count() == sum(expected.values())
 
 
