@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwise.functions import money
-from quarterwise.operators import audits
+from quarterwise.operators import audits, followup
 from quarterwise.operators import reconcile as rc
 from quarterwise.sinks import csv as csv_sink
 from quarterwise.sinks import publish, storage
@@ -259,6 +259,21 @@ def read_report_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def employee_quarter_lines(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Store the payslip lines and payments behind every report row, and return the table.
+
+    Its files are ranges of employees within a year, so reading one employee's
+    quarter skips all others by their statistics.
+    """
+    t = load_payroll(spark, base_dir)
+    table = table or f"quarterwise_lines_{uuid.uuid4().hex[:12]}"
+    lines = followup.employee_quarter_lines(t.payslips, t.pay_codes, t.disbursements)
+    # The amounts split an employee who has more lines than one file should hold.
+    dealt = lines.repartitionByRange("year", *rc.KEY[:1], "quarter", "amount", "sgc_amount")
+    dealt.sortWithinPartitions("year", "employee_code", "quarter").write.partitionBy("year").saveAsTable(table)
+    return spark.table(table).select(*followup.DETAIL_COLUMNS)
+
+
 def report_table_by_year(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Store the report as a catalog table partitioned by year and read it back."""
     table = table or f"quarterwise_report_{uuid.uuid4().hex[:12]}"

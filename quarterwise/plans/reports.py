@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwise.functions import money, periods
-from quarterwise.operators import analytics, audits
+from quarterwise.operators import analytics, audits, followup
 from quarterwise.operators import reconcile as rc
 from quarterwise.sources.tables import TREATMENT_COLUMN, load_payroll
 
@@ -410,3 +410,27 @@ def distinct_employees_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     earned = rc.earned_lines(t.payslips, t.pay_codes, money.DEFAULT_RATE, TREATMENT_COLUMN)
     return analytics.distinct_employees_approx(earned)
+
+
+def payment_days_late(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many days after the end of its quarter each payment made in the grace days came."""
+    return followup.payment_days_late(_tables(spark, base_dir).disbursements)
+
+
+def miscoded_earnings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Earnings the report misses only for the case or blanks of a pay code or treatment."""
+    t = _tables(spark, base_dir)
+    return followup.miscoded_earnings(t.payslips, t.pay_codes)
+
+
+def contribution_rate_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report with the contribution rate that was in force in each quarter."""
+    t = _tables(spark, base_dir)
+    rates = spark.read.parquet(f"{base_dir.rstrip('/')}/contribution_rates.parquet")
+    return followup.reconcile_by_schedule(t.payslips, t.pay_codes, t.disbursements, rates)
+
+
+def quarter_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each quarter's contribution was finally paid in full, and how many days overdue."""
+    t = _tables(spark, base_dir)
+    return followup.quarter_settlement(t.payslips, t.pay_codes, t.disbursements)

@@ -36,7 +36,7 @@ class Date:
         return str((self.moment - dt.date(1899, 12, 30)).days)
 
 
-def build_xlsx(sheets: list[tuple[str, list[list]]]) -> bytes:
+def build_xlsx(sheets: list[tuple[str, list[list]]], properties: str = "") -> bytes:
     """A minimal workbook: strings shared (every other one inline), numbers plain, dates styled."""
     strings: list[str] = []
     parts = {}
@@ -68,7 +68,7 @@ def build_xlsx(sheets: list[tuple[str, list[list]]]) -> bytes:
         f'<styleSheet xmlns="{_MAIN}"><cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>'
     )
     parts["xl/workbook.xml"] = (
-        f'<workbook xmlns="{_MAIN}" xmlns:r="{_REL}"><sheets>'
+        f'<workbook xmlns="{_MAIN}" xmlns:r="{_REL}">{properties}<sheets>'
         + "".join(f'<sheet name="{escape(name)}" sheetId="{n}" r:id="rId{n}"/>' for n, (name, _) in enumerate(sheets, 1))
         + "</sheets></workbook>"
     )
@@ -204,3 +204,33 @@ def test_missing_column_fails_the_job(spark, scratch_dir):
     files = wb.read_workbook_files(spark, folder)
     with pytest.raises(Exception, match="ote_treament"):
         jobs.reconcile_workbooks(spark, files, os.path.join(scratch_dir, "out"))
+
+
+def test_awkward_workbooks_reconcile_exactly(spark, scratch_dir):
+    """Made-up uploads: headers that repeat, break or differ in case, noon dates, fine amounts, text codes, 1904 dates."""
+    header = ["employee_code", "code", "amount", "end", "notes", "Notes", "line\nbreak", "notes", "zz"]
+    codes = ["PayCodes", [["pay_code", "ote_treament"], ["A", "OTE"]]]
+    paid = ["Disbursements", [["employee_code", "payment_made", "sgc_amount"], ["E1", "2024-03-01T00:00:00", 1]]]
+    noon = Date(dt.datetime(2024, 3, 31, 12))
+    lines = ["Payslips", [header, ["E1", "A", 0.01499, noon, "a", "b", "c", "d", "e"]]]
+    early = ["Payslips", [header[:4], ["7", "A", 100, Date(dt.date(2024, 3, 31) - dt.timedelta(days=1462))]]]
+    folder = os.path.join(scratch_dir, "uploads")
+    os.makedirs(folder)
+    for name, book in (("a.xlsx", build_xlsx([lines, codes, paid])), ("b.xlsx", build_xlsx([early, codes, paid], '<workbookPr date1904="1"/>'))):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(book)
+    files = wb.read_workbook_files(spark, folder)
+    out = os.path.join(scratch_dir, "out")
+    report = jobs.reconcile_workbooks(spark, files, out, employee_type="string")
+    found = sorted((os.path.basename(r["path"]), *tuple(r)[1:6]) for r in report.collect())
+    assert found == [
+        ("a.xlsx", "E1", 2024, "Q1", D("0.01"), D("0.00")),
+        ("b.xlsx", "7", 2024, "Q1", D("100.00"), D("9.50")),
+        ("b.xlsx", "E1", 2024, "Q1", D("0.00"), D("0.00")),
+    ]
+    cells = wb.staged_rows(files).where("sheet = 'Payslips' and cells['code'] = 'A' and cells['zz'] = 'e'").first()["cells"]
+    assert (cells["notes"], cells["Notes"], cells["notes (2)"], cells["end"]) == ("a", "b", "d", "2024-03-31")
+    staged = spark.read.csv(f"{out}/staged/Payslips", header=True)
+    assert staged.count() == 2 and "line break" in staged.columns
+    again = jobs.reconcile_workbooks(spark, files.limit(0), out, mode="skip", employee_type="string")
+    assert_same_rows(rows_of(again), rows_of(report))
