@@ -8,55 +8,41 @@ from pyspark.sql import functions as F
 from quarterwise.llm.shared import stored
 
 
-def _edges(pairs: DataFrame) -> DataFrame:
-    """Each link once, larger node first."""
-    return (
-        pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    )
-
-
-def _signature(edges: DataFrame) -> tuple:
-    total = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-    return tuple(edges.agg(F.count("*"), total).first())
-
-
-def _to_smallest(directed: DataFrame, keep: str) -> DataFrame:
-    """Link the neighbours of every node that satisfy ``keep`` to the smallest of them and the node itself.
-
-    The minimum combines before its shuffle and the join back is one that
-    adaptive execution splits, so a node with most of the links is no hot task.
-    """
-    lowest = directed.groupBy("node").agg(F.min("near").alias("low")).select(
-        F.col("node").alias("of"), F.least("node", "low").alias("low")
-    )
-    return directed.where(keep).join(lowest, F.col("node") == F.col("of")).select(
-        F.col("near").alias("a"), F.col("low").alias("b")
-    )
+def _once(links: DataFrame) -> DataFrame:
+    """Each link once; ``moved`` if any of its copies was."""
+    return links.where("a > b").groupBy("a", "b").agg(F.max("moved").alias("moved"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node in ``links`` (a, b: long).
 
-    Alternates the two star operations: every node's larger neighbours, then its
-    smaller ones, are linked to the smallest node it knows.  The links shrink to
-    stars in a number of rounds logarithmic in the longest chain.  Links with a
-    null end or from a node to itself are ignored.
+    Links point from the larger node ``a`` to the smaller ``b``; the smallest
+    ``b`` of a node is its parent.  Each round links a node's other smaller
+    neighbours to its parent, and the node itself to its parent's parent.  What
+    was connected stays so, and the links shrink to one star per component in a
+    number of rounds that grows with the logarithm of the longest chain.  Links
+    with a null end or from a node to itself are ignored.
+
+    Joining on structs keeps Spark from reusing the partitions of the
+    aggregation, which adaptive execution couldn't split where one node has most
+    of the links.
     """
-    edges = stored(_edges(links))
-    before = _signature(edges)
-    while before[0]:
-        both = edges.select(F.col("a").alias("node"), F.col("b").alias("near")).unionByName(
-            edges.select(F.col("b").alias("node"), F.col("a").alias("near"))
+    edges = stored(
+        _once(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), F.lit(True).alias("moved")))
+    )
+    while not edges.where("moved").isEmpty():
+        parents = edges.groupBy("a").agg(F.min("b").alias("parent"))
+        above = parents.select(F.struct("a").alias("of"), F.col("parent").alias("to"))
+        others = edges.select(F.struct("a").alias("from"), "b").join(above, F.col("from") == F.col("of")).where("b > to")
+        raised = parents.select("a", "parent", F.struct(F.col("parent").alias("a")).alias("from")).join(
+            above, F.col("from") == F.col("of"), "left"
         )
-        large = stored(_edges(_to_smallest(both, "near > node")))
-        down = large.select(F.col("a").alias("node"), F.col("b").alias("near"))
-        to_low = down.groupBy("node").agg(F.min("near").alias("low")).select(
-            F.col("node").alias("a"), F.col("low").alias("b")
+        edges = stored(
+            _once(
+                others.select(F.col("b").alias("a"), F.col("to").alias("b"), F.lit(True).alias("moved")).unionByName(
+                    raised.select("a", F.coalesce("to", "parent").alias("b"), F.col("to").isNotNull().alias("moved"))
+                )
+            )
         )
-        edges = stored(_edges(_to_smallest(down, "true").unionByName(to_low)))
-        after = _signature(edges)
-        if after == before:
-            break
-        before = after
     smallest = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(smallest)

@@ -90,21 +90,23 @@ def within_reach(one: np.uint64, others: np.ndarray) -> np.ndarray:
 
 
 def _link(values: np.ndarray, ids: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Links that join what is reachable within one key's fingerprints: fewer than there are fingerprints.
+    """Links from the smallest id of everything reachable within one key's fingerprints to the others.
 
     Whatever is linked leaves the rest at once, so a dense group of near copies
     costs a few passes and never all of its pairs.
     """
     rest = np.arange(len(values))
     while len(rest) > 1:
-        waiting, rest = [rest[0]], rest[1:]
-        while waiting and len(rest):
-            at = waiting.pop()
+        group, rest = [rest[0]], rest[1:]
+        for at in group:
             found = within_reach(values[at], values[rest])
-            for other in rest[found].tolist():
-                yield int(ids[at]), int(ids[other])
-                waiting.append(other)
+            group.extend(rest[found].tolist())
             rest = rest[~found]
+            if not len(rest):
+                break
+        members = ids[group]
+        smallest = int(members.min())
+        yield from ((smallest, other) for other in members.tolist() if other != smallest)
 
 
 def _links_of_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
