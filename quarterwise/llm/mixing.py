@@ -25,6 +25,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{BLANKS}]+")), F.lit(0)).cast("long")
 
 
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and ``size`` in words, stored: the texts are read once, however often the sizes are."""
+    return stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+
+
 def _draw() -> Column:
     return F.xxhash64(F.lit("mix"), "doc_id")
 
@@ -50,18 +55,18 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, pass
     return rows.select("source", "source_size", F.when(full, F.col("most")).otherwise(level * F.col("weight")).alias("target"))
 
 
-def source_cuts(docs: DataFrame, **goals) -> DataFrame:
-    """Per source: ``source_size``, ``target``, whole ``passes``, and the document where the last pass ends.
+def source_cuts(sizes: DataFrame, **goals) -> DataFrame:
+    """Per source of the :func:`document_sizes`: ``source_size``, ``target``, whole ``passes``, and the document where the last pass ends.
 
     ``cut_draw`` and ``cut_id`` name that document and ``cut_words`` how many of
     its words count; they are null where the budget is whole passes.
     """
-    sized = docs.select("source", _draw().alias("draw"), "doc_id", word_count(F.col("text")).alias("size"))
+    sized = sizes.select("source", _draw().alias("draw"), "doc_id", "size")
     order = ["source", "draw", "doc_id"]
     dealt = stored(sized.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
     parts = dealt.groupBy("source", "part").agg(F.sum("size").alias("size"))
-    sizes = parts.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = stored(source_targets(sizes, **goals))
+    totals = parts.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = stored(source_targets(totals, **goals))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = targets.withColumn("passes", passes).withColumn(
         "rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long")
@@ -107,8 +112,8 @@ def mix_plan(docs: DataFrame, **goals) -> DataFrame:
     documents, except that the cut treats them alike.  Reruns agree, as the keys
     depend on ``doc_id`` alone.  Other columns are ignored.
     """
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return _with_cuts(rows, source_cuts(docs, **goals)).select(
+    sizes = document_sizes(docs)
+    return _with_cuts(sizes, source_cuts(sizes, **goals)).select(
         "doc_id", "size", "source_size", "target", _taken(F.col("size")).alias("taken")
     )
 
@@ -119,7 +124,7 @@ def mixed(docs: DataFrame, **goals) -> DataFrame:
     The document at a source's cut keeps its first ``mix_words`` words, joined by blanks.
     """
     text_words = F.array_remove(F.split("text", f"[{BLANKS}]+"), "")
-    rows = _with_cuts(docs.withColumn("_size", word_count(F.col("text"))), source_cuts(docs, **goals))
+    rows = _with_cuts(docs.withColumn("_size", word_count(F.col("text"))), source_cuts(document_sizes(docs), **goals))
     taken = rows.withColumn("_taken", _taken(F.col("_size"))).where("_taken > 0")
     passes = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
     repeated = taken.withColumn("mix_pass", F.explode(passes)).withColumn(
