@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterwise.operators import reconcile as rc
 from quarterwise.sinks import storage
 from quarterwise.sources.tables import read_table
-from quarterwise.streaming import totals
+from quarterwise.streaming import totals, uploads
 
 
 def stream_location(spark: SparkSession, base_dir: str, name: str) -> str:
@@ -70,3 +70,18 @@ def streaming_reconciliation(
         checkpoint,
     ).awaitTermination()
     return spark.table(table).select(*rc.REPORT_COLUMNS)
+
+
+def workbook_uploads_stream(
+    spark: SparkSession, base_dir: str, table: str | None = None, quarantine: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """The report of every uploaded workbook, each reconciled once as it arrives; bad ones are set aside.
+
+    The ``quarantine`` table (by default the report's name and ``_set_aside``)
+    lists the workbooks that could not be reconciled, with the reason.
+    """
+    table, checkpoint = _where(spark, "uploads", table, checkpoint)
+    uploads.reconcile_uploads(
+        spark, stream_location(spark, base_dir, "workbooks"), table, quarantine or f"{table}_set_aside", checkpoint
+    ).awaitTermination()
+    return spark.table(table).select("path", *rc.REPORT_COLUMNS)

@@ -35,7 +35,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(folder)
 
 
-def _overwrite(df: DataFrame, table: str, columns: list[str], parts: tuple[str, ...] = ("year",)) -> None:
+def overwrite_partitions(df: DataFrame, table: str, columns: list[str], parts: tuple[str, ...] = ("year",)) -> None:
     """Store ``df`` in ``table``, replacing the partitions it has rows for.
 
     Rows are gathered by partition before writing, and large partitions split
@@ -62,7 +62,7 @@ def write_sorted_report(report: DataFrame, table: str) -> None:
 
 def write_report_by_year(report: DataFrame, table: str) -> None:
     """Create ``table`` from the report, or replace the years present in ``report``."""
-    _overwrite(report, table, REPORT_TABLE_COLUMNS)
+    overwrite_partitions(report, table, REPORT_TABLE_COLUMNS)
 
 
 def read_report_table(spark: SparkSession, table: str) -> DataFrame:
@@ -96,7 +96,7 @@ def upsert(
         rc.ledger_full_join(rc.quarterly_payable(payslips, pay_codes), rc.quarterly_disbursed(disbursements))
     )
     ledger = ledger_table(table)
-    _overwrite(totals.withColumn("batch", F.lit(batch)), ledger, LEDGER_COLUMNS, ("batch", "year"))
+    overwrite_partitions(totals.withColumn("batch", F.lit(batch)), ledger, LEDGER_COLUMNS, ("batch", "year"))
     stored = spark.table(ledger)
     touched = stored.where(F.col("batch") == batch).select("year").distinct()
     merged = stored.join(touched, "year").groupBy(*rc.KEY).agg(
@@ -104,7 +104,7 @@ def upsert(
         F.sum("total_super_payable").cast(money.PRICED_TYPE).alias("total_super_payable"),
         F.sum("total_disbursed").cast(money.TOTAL_TYPE).alias("total_disbursed"),
     )
-    _overwrite(_rounded(merged), table, REPORT_TABLE_COLUMNS)
+    overwrite_partitions(_rounded(merged), table, REPORT_TABLE_COLUMNS)
 
 
 def replace_keys(updates: DataFrame, table: str, columns: list[str]) -> None:
@@ -116,7 +116,7 @@ def replace_keys(updates: DataFrame, table: str, columns: list[str]) -> None:
     """
     spark = updates.sparkSession
     if not spark.catalog.tableExists(table):
-        _overwrite(updates, table, columns)
+        overwrite_partitions(updates, table, columns)
         return
     years = [r[0] for r in updates.select("year").distinct().collect()]
     if not years:
@@ -126,4 +126,4 @@ def replace_keys(updates: DataFrame, table: str, columns: list[str]) -> None:
     )
     merged = kept.select(*columns).unionByName(updates.select(*columns))
     ensure_checkpoint_dir(spark)
-    _overwrite(merged.checkpoint(eager=True), table, columns)
+    overwrite_partitions(merged.checkpoint(eager=True), table, columns)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import csv as pycsv
 import io
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ PAYSLIPS_CSV_SCHEMA = (
 )
 
 
+# Texts taken for numbers when types are inferred; a blank beside one makes it text.
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 # What the CSV parser hands back for an empty unquoted field, so that it
 # reads as null while a quoted "" stays empty text; NUL characters keep it
 # apart from any real value.
@@ -65,7 +70,7 @@ def read_csv_by_header(
     names = [n for n, _ in schema]
     groups: dict[tuple[str, ...], list[str]] = {}
     for path, header in headers.items():
-        missing = [n for n in names if n not in header]
+        missing = [n for n in names if n not in _unique(header)]
         if missing:
             raise MissingColumnsError(f"{path} lacks columns {missing}; has {header}")
         groups.setdefault(tuple(header), []).append(path)
@@ -88,7 +93,35 @@ def read_csv_by_header(
     return out
 
 
-def _unique(header: tuple[str, ...]) -> list[str]:
+def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of the CSV files in ``folder``, each column typed by its values in all files.
+
+    A column is ``bigint`` if every value is a whole number that fits, else
+    ``double`` if every value is a number, else ``string``.  Nulls fit every
+    type, so a column without values is ``bigint``.  Dates stay text.  One pass
+    over the files finds the types, whatever their order; the files must have
+    the same columns, in any order.
+    """
+    headers = file_headers(spark, folder)
+    names = _unique(headers[min(headers)]) if headers else []
+    rows = read_csv_by_header(spark, folder, tuple((n, "string") for n in names))
+    if not names:
+        return rows
+    columns = [F.col(f"`{n}`") for n in names]
+    whole = [c.rlike(WHOLE_NUMBER) & F.when(c.isNotNull(), c.try_cast("bigint").isNotNull()) for c in columns]
+    tests = [F.bool_and(w).alias(f"w{i}") for i, w in enumerate(whole)]
+    tests += [F.bool_and(c.rlike(NUMBER)).alias(f"n{i}") for i, c in enumerate(columns)]
+    found = rows.agg(*tests).first()
+
+    def kind(i: int) -> str:
+        if found[f"w{i}"] is not False:
+            return "bigint"
+        return "double" if found[f"n{i}"] else "string"
+
+    return rows.select(*(c.cast(kind(i)).alias(names[i]) for i, c in enumerate(columns)))
+
+
+def _unique(header: Sequence[str]) -> list[str]:
     seen: dict[str, int] = {}
     out = []
     for h in header:

@@ -43,6 +43,7 @@ TARGET_PARTITION_BYTES = 64 * 1024 * 1024
 # Rows of a workbook held in memory at once.
 ROWS_AT_ONCE = 20_000
 
+ROW_COLUMNS = ["path", "sheet", "row_no", "header", "cells"]
 ROWS_SCHEMA = "path string, sheet string, row_no bigint, header array<string>, cells array<string>"
 INVENTORY_SCHEMA = (
     "path string, sheet string, header array<string>, data_rows bigint, required boolean, missing_required array<string>"
@@ -70,27 +71,40 @@ def spread_by_size(workbooks: DataFrame, target_bytes: int = TARGET_PARTITION_BY
     return workbooks.repartition(parts, "path")
 
 
-def _decode_rows(sheets: tuple[str, ...] | None, require: bool):
+def _workbook_rows(path: str, content: bytes, sheets: tuple[str, ...] | None, require: bool) -> Iterator[pd.DataFrame]:
+    """The data rows of one workbook, some at a time."""
+    out = []
+    for sheet, rows in xlsx.read_workbook(content, sheets, require):
+        header = None
+        for row_no, values in rows:
+            if header is None:
+                header = _unique_names(values)
+                if require:
+                    _check_header(path, sheet, header)
+                continue
+            out.append((path, sheet, row_no, header, values))
+            if len(out) >= ROWS_AT_ONCE:
+                yield pd.DataFrame(out, columns=ROW_COLUMNS)
+                out = []
+        if header is None and require:
+            raise xlsx.WorkbookError(f"{path}: sheet {sheet} has no header row")
+    if out:
+        yield pd.DataFrame(out, columns=ROW_COLUMNS)
+
+
+def _decode_rows(sheets: tuple[str, ...] | None, require: bool, report_failures: bool = False):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                out = []
-                for sheet, rows in xlsx.read_workbook(content, sheets, require):
-                    header = None
-                    for row_no, values in rows:
-                        if header is None:
-                            header = _unique_names(values)
-                            if require:
-                                _check_header(path, sheet, header)
-                            continue
-                        out.append((path, sheet, row_no, header, values))
-                        if len(out) >= ROWS_AT_ONCE:
-                            yield pd.DataFrame(out, columns=["path", "sheet", "row_no", "header", "cells"])
-                            out = []
-                    if header is None and require:
-                        raise xlsx.WorkbookError(f"{path}: sheet {sheet} has no header row")
-                if out:
-                    yield pd.DataFrame(out, columns=["path", "sheet", "row_no", "header", "cells"])
+                try:
+                    for rows in _workbook_rows(path, content, sheets, require):
+                        yield rows.assign(failure=None) if report_failures else rows
+                except Exception as error:
+                    # A damaged file can fail in the zip, XML or cell layer, each with errors of its own.
+                    if not report_failures:
+                        raise
+                    failure = f"{type(error).__name__}: {error}"
+                    yield pd.DataFrame([(path, None, None, None, None, failure)], columns=[*ROW_COLUMNS, "failure"])
 
     return decode
 
@@ -128,6 +142,16 @@ def sheet_rows(
     return files.mapInPandas(_decode_rows(sheets, require), ROWS_SCHEMA)
 
 
+def payroll_rows_or_failure(workbooks: DataFrame) -> DataFrame:
+    """The rows of the three payroll sheets as :func:`sheet_rows` gives them, with ``failure``.
+
+    A workbook that can't be read, or lacks a required sheet or column, has one
+    row with the reason in ``failure``, perhaps after rows of the sheets before.
+    """
+    files = spread_by_size(workbooks.select("path", "content", "length")).select("path", "content")
+    return files.mapInPandas(_decode_rows(REQUIRED_SHEETS, True, report_failures=True), f"{ROWS_SCHEMA}, failure string")
+
+
 def cell_map(header: Column | str = "header", cells: Column | str = "cells") -> Column:
     """Cells keyed by header name; columns without a header name are left out."""
     h = F.col(header) if isinstance(header, str) else header
