@@ -8,6 +8,7 @@ brought together and sent to the executors.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -58,20 +59,23 @@ def count_ngrams(texts: DataFrame, order: int = 3) -> DataFrame:
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
-        waiting: dict[str, list[np.ndarray]] = {}
+        waiting: dict[str, list[np.ndarray]] = defaultdict(list)
+        held: Counter[str] = Counter()
 
         def settle(label: str) -> None:
             codes = np.concatenate(waiting.pop(label))
             totals[label] = totals.get(label, 0) + np.bincount(codes, minlength=SYMBOLS**order)
+            del held[label]
 
         for batch in batches:
             for label, text in zip(batch["label"], batch["text"]):
                 for codes in ngram_codes(text, order):
-                    waiting.setdefault(label, []).append(codes)
-                    if sum(map(len, waiting[label][-1:])) > SLICE_CHARS // 2:
+                    waiting[label].append(codes)
+                    held[label] += len(codes)
+                    if held[label] >= SLICE_CHARS:
                         settle(label)
-            for label in list(waiting):
-                settle(label)
+        for label in list(waiting):
+            settle(label)
         for label, counts in totals.items():
             codes = np.flatnonzero(counts)
             yield pd.DataFrame({"label": label, "code": codes, "n": counts[codes]})
