@@ -3,7 +3,7 @@
 Three patterns find what is written as a credential.  Beyond them, every long
 run of key characters is compared under two Markov models of characters, one of
 random strings and one of ordinary identifiers, both learned from the labelled
-samples below; a run far likelier to be random is reported too.  Everything is
+samples below; each stretch of it far likelier to be random is reported too.  Everything is
 built-in column functions.
 """
 
@@ -43,7 +43,9 @@ PATTERNS = (
 #: Runs of key characters that the models judge.
 LONG_RUN = Pattern("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 KEY_CHARS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
-#: How much likelier a run must be as a random string, as a natural logarithm.
+#: A word that separators set apart from a key.
+PLAIN_WORD = "[A-Za-z]?[a-z]{2,}"
+#: How much likelier a stretch must be as a random string, as a natural logarithm.
 MIN_LOG_RATIO = 12.0
 SAMPLES = 3000
 #: Parts of the ordinary identifiers: words of code, of addresses and of running text.
@@ -119,26 +121,67 @@ def _spans(text: Column, rank: int, pattern: Pattern) -> Column:
     return F.when(text.rlike(pattern.regex), spans).otherwise(F.array().cast(kind))
 
 
-def _looks_random(run: Column, ratios: Column) -> Column:
-    """True where the characters of ``run`` follow each other as in random strings."""
+def _random_stretches(run: Column, ratios: Column) -> Column:
+    """``start`` and ``end`` (end exclusive) of the stretches of ``run`` whose characters follow each other as in random strings.
 
-    def place(i: Column) -> Column:
-        return F.instr(F.lit(KEY_CHARS), F.substring(run, i, F.lit(1))) - 1
-
-    def add(seen: Column, i: Column) -> Column:
-        here = place(i)
-        return F.struct(here.alias("last"), (seen["total"] + F.get(ratios, seen["last"] * len(KEY_CHARS) + here)).alias("total"))
+    A stretch ends where its sum of log ratios was highest, once the sum has
+    fallen to zero or by as much as a stretch needs, so ordinary text around a
+    key or between two keys doesn't count against them.  It then grows to whole
+    words, as a key may begin or end with a few ordinary letters, and loses the
+    plain words at its ends.
+    """
+    kind = "array<struct<start:int,end:int>>"
+    start = F.struct(
+        F.lit(-1).alias("last"), F.lit(0).alias("at"), F.lit(0.0).alias("total"), F.lit(0).alias("start"),
+        F.lit(0.0).alias("best"), F.lit(0).alias("end"), F.array().cast(kind).alias("found"),
+    )
 
-    start = F.struct(place(F.lit(1)).alias("last"), F.lit(0.0).alias("total"))
-    return F.aggregate(F.sequence(F.lit(2), F.char_length(run)), start, add, lambda seen: seen["total"]) >= MIN_LOG_RATIO
+    def with_best(seen: Column) -> Column:
+        best = F.array_append(seen["found"], F.struct(seen["start"].alias("start"), seen["end"].alias("end")))
+        return F.when(seen["best"] >= MIN_LOG_RATIO, best).otherwise(seen["found"])
+
+    def add(seen: Column, char: Column) -> Column:
+        def step(now: Column) -> Column:
+            over = (now["total"] <= 0) | (seen["best"] - now["total"] >= MIN_LOG_RATIO)
+            higher = ~over & (now["total"] > seen["best"])
+            return F.struct(
+                now["here"].alias("last"),
+                (seen["at"] + 1).alias("at"),
+                F.when(over, 0.0).otherwise(now["total"]).alias("total"),
+                F.when(seen["total"] > 0, seen["start"]).otherwise(seen["at"]).alias("start"),
+                F.when(over, 0.0).when(higher, now["total"]).otherwise(seen["best"]).alias("best"),
+                F.when(higher, seen["at"] + 1).otherwise(seen["end"]).alias("end"),
+                F.when(over, with_best(seen)).otherwise(seen["found"]).alias("found"),
+            )
+
+        here = F.instr(F.lit(KEY_CHARS), char) - 1
+        ratio = F.when(seen["last"] < 0, 0.0).otherwise(F.get(ratios, seen["last"] * len(KEY_CHARS) + here))
+        return let(F.struct(here.alias("here"), (seen["total"] + ratio).alias("total")), step)
+
+    def whole(span: Column) -> Column:
+        before = F.regexp_extract(F.substring(run, F.lit(1), span["start"]), "[A-Za-z0-9+]*$", 0)
+        after = F.regexp_extract(F.substring(run, span["end"] + 1, F.char_length(run)), "^[A-Za-z0-9+]*=*", 0)
+        first, last = span["start"] - F.char_length(before), span["end"] + F.char_length(after)
+
+        def without_words(found: Column) -> Column:
+            left = F.regexp_extract(found, f"^(?:(?:{PLAIN_WORD})?[/_=-])*+", 0)
+            right = F.regexp_extract(found, f"(?:[/_-](?:{PLAIN_WORD})?)*+$", 0)
+            return F.struct((first + F.char_length(left)).alias("start"), (last - F.char_length(right)).alias("end"))
+
+        return let(F.substring(run, first + 1, last - first), without_words)
+
+    stretches = F.aggregate(F.split(run, ""), start, add, with_best)
+    return F.filter(
+        F.array_distinct(F.transform(stretches, whole)), lambda span: span["end"] - span["start"] >= LONG_RUN.min_chars
+    )
 
 
 def secret_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """``doc_id``, the ``base`` spans (of the patterns) and all ``spans`` of every document, in text order.
 
     A span has ``start``, ``rank`` (the place of its kind), ``end`` and the
-    ``found`` text.  Runs that only look random are added where they touch no
-    base span.  Null texts have none.  Columns other than ``doc_id`` and
+    ``found`` text.  Stretches that only look random are added where they touch
+    no base span.  Null texts have none.  Columns other than ``doc_id`` and
     ``text`` are ignored.
     """
     table = F.array(*map(F.lit, ratios))
@@ -147,8 +190,17 @@ def secret_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
         def new(run: Column) -> Column:
             return ~F.exists(base, lambda b: (b["start"] < run["end"]) & (run["start"] < b["end"]))
 
+        def stretches(run: Column) -> Column:
+            def placed(part: Column) -> Column:
+                return F.struct(
+                    (run["start"] + part["start"]).alias("start"), run["rank"].alias("rank"), (run["start"] + part["end"]).alias("end"),
+                    F.substring(run["found"], part["start"] + 1, part["end"] - part["start"]).alias("found"),
+                )
+
+            return F.transform(_random_stretches(run["found"], table), placed)
+
         runs = _spans(F.col("text"), len(PATTERNS), LONG_RUN)
-        added = F.filter(runs, lambda run: new(run) & _looks_random(run["found"], table))
+        added = F.filter(F.flatten(F.transform(runs, stretches)), new)
         return F.struct(base.alias("base"), F.array_sort(F.concat(base, added)).alias("spans"))
 
     base = F.array_sort(F.concat(*[_spans(F.col("text"), rank, pattern) for rank, pattern in enumerate(PATTERNS)]))
