@@ -32,10 +32,9 @@ BEAM, READINGS = 24, 6
 PUNCTUATION = ".,;:?\"'()[]{}<>*#%&=/\\~^`-_"
 LETTER = r"[^\W\d_]"
 DISGUISED = re.compile(rf"{LETTER}.*[0-9@$!|+].*{LETTER}|^[0-9@$!|+]+{LETTER}|({LETTER})\1\1", re.DOTALL)
-SPACED_OUT = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+])(?:[ .*_-](?:[^\W_]|[@$!|+])){3,}(?!\S)")
+#: Single characters with one separator between them; punctuation may stand around the whole, but no letter or apostrophe after one.
+SPACED_OUT = re.compile(r"(?<![^\W_])(?<![^\W_]['\u2019])(?:[^\W_]|[@$!|+])(?:[ .*_-](?:[^\W_]|[@$!|+])){3,}(?![^\W_])")
 WORDS = re.compile(rf"{LETTER}+")
-#: Characters of a disguised token decoded at once.
-PIECE = 64
 
 #: Labelled documents the word weights are learned from, at most; chosen by a hash of the id.
 MAX_LABELLED = 50_000
@@ -54,15 +53,16 @@ class Decoder:
     def readings(self, observed: str) -> list[str]:
         """The likeliest original texts of ``observed``, best first."""
         symbols, table = symbol_table(), self.table
-        beam: dict[tuple[int, int, str], tuple[float, str]] = {(0, 0, " "): (0.0, "")}
+        # A text is its last letter and the text before, so a step costs the same however long the text is.
+        beam: dict[tuple[int, int, str], tuple[float, tuple | None]] = {(0, 0, " "): (0.0, None)}
         for c in observed:
             options = [(c, 0.0)] if c.isalpha() else [(letter, SWAPPED) for letter in STANDS_FOR.get(c, " ")]
-            grown: dict[tuple[int, int, str], tuple[float, str]] = {}
+            grown: dict[tuple[int, int, str], tuple[float, tuple | None]] = {}
             for (a, b, last), (score, text) in beam.items():
                 steps = []
                 for letter, cost in options:
                     s = int(symbols[ord(letter)])
-                    steps.append(((b, s, letter), score + cost + float(table[(a << 2 * BITS) | (b << BITS) | s]), text + letter))
+                    steps.append(((b, s, letter), score + cost + float(table[(a << 2 * BITS) | (b << BITS) | s]), (text, letter)))
                     if letter == last:
                         steps.append(((a, b, last), score + cost + REPEATED, text))
                 if options[0][0] == " ":
@@ -72,7 +72,16 @@ class Decoder:
                         grown[state] = total, out
             beam = dict(sorted(grown.items(), key=lambda item: -item[1][0])[:BEAM])
         ended = [(score + float(table[(a << 2 * BITS) | (b << BITS)]), text) for (a, b, _), (score, text) in beam.items()]
-        return list(dict.fromkeys(text for _, text in sorted(ended, reverse=True)))[:READINGS]
+        best = sorted(ended, key=lambda end: -end[0])[:READINGS]
+        return list(dict.fromkeys(_spelled(text) for _, text in best))
+
+
+def _spelled(text: tuple | None) -> str:
+    letters = []
+    while text is not None:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def bare(token: str) -> str:
@@ -89,8 +98,7 @@ def restored_words(token: str, decoder: Decoder) -> list[str]:
 
 
 def decoded_words(observed: str, decoder: Decoder) -> list[str]:
-    pieces = [observed[i : i + PIECE] for i in range(0, len(observed), PIECE)]
-    return [word for piece in pieces for text in decoder.readings(piece) for word in text.split()]
+    return [word for text in decoder.readings(observed) for word in text.split()]
 
 
 def features(word: str) -> list[str]:
@@ -112,14 +120,12 @@ class ToxicWords:
         return self.__dict__ | {"known": {}}
 
     def _weigh(self, token: str, disguised: bool) -> dict[str, float]:
-        """The toxic words of ``token``; of one that has several readings only the most toxic."""
-        found = {}
+        """The toxic words of ``token``; of one that has several readings all those of the most toxic reading."""
         token = bare(token)
-        for word in decoded_words(token, self.decoder) if disguised else restored_words(token, self.decoder):
-            weight = max(self.weights.get(f, 0.0) for f in features(word))
-            if weight and not (disguised and found and weight <= max(found.values())):
-                found = {word: weight} if disguised else found | {word: weight}
-        return found
+        readings = [text.split() for text in self.decoder.readings(token)] if disguised else [restored_words(token, self.decoder)]
+        found = [{word: max(self.weights.get(f, 0.0) for f in features(word)) for word in words} for words in readings]
+        toxic = [{word: weight for word, weight in words.items() if weight} for words in found]
+        return max(toxic, key=lambda words: sum(words.values()), default={})
 
     def evidence(self, text: str) -> dict[str, float]:
         """The toxic words of ``text``, restored, with their weights."""
