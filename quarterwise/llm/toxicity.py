@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -89,16 +90,19 @@ def bare(token: str) -> str:
     return token.strip(PUNCTUATION).rstrip(PUNCTUATION + "!|+$@")
 
 
-def restored_words(token: str, decoder: Decoder) -> list[str]:
-    """The words a lower-case token may hold; of a disguised one, those of its likeliest readings."""
+def readings_of(token: str, decoder: Decoder) -> list[list[str]]:
+    """The words of a lower-case token; of a disguised one, those of each of its likeliest readings, best first."""
     token = bare(token)
-    if token.isalpha() and not DISGUISED.search(token):
-        return [token]
-    return WORDS.findall(token) + (decoded_words(token, decoder) if DISGUISED.search(token) else [])
+    if DISGUISED.search(token) or SPACED_OUT.search(token):
+        return [text.split() for text in decoder.readings(token)]
+    return [WORDS.findall(token)]
 
 
-def decoded_words(observed: str, decoder: Decoder) -> list[str]:
-    return [word for text in decoder.readings(observed) for word in text.split()]
+def tokens_of(text: str) -> set[str]:
+    """The different tokens of ``text`` in lower case; a spaced-out passage is one token."""
+    text = text.lower()
+    spaced = SPACED_OUT.findall(text)
+    return {*spaced, *SPACED_OUT.sub(" ", text).split()} if spaced else set(text.split())
 
 
 def features(word: str) -> list[str]:
@@ -119,27 +123,23 @@ class ToxicWords:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": {}}
 
-    def _weigh(self, token: str, disguised: bool) -> dict[str, float]:
+    def _weigh(self, token: str) -> dict[str, float]:
         """The toxic words of ``token``; of one that has several readings all those of the most toxic reading."""
-        token = bare(token)
-        readings = [text.split() for text in self.decoder.readings(token)] if disguised else [restored_words(token, self.decoder)]
-        found = [{word: max(self.weights.get(f, 0.0) for f in features(word)) for word in words} for words in readings]
+        found = [{word: max(self.weights.get(f, 0.0) for f in features(word)) for word in words} for words in readings_of(token, self.decoder)]
         toxic = [{word: weight for word, weight in words.items() if weight} for words in found]
         return max(toxic, key=lambda words: sum(words.values()), default={})
 
     def evidence(self, text: str) -> dict[str, float]:
         """The toxic words of ``text``, restored, with their weights."""
-        text, found = text.lower(), {}
-        for token in set(text.split()):
+        found = {}
+        for token in tokens_of(text):
             own = self.known.get(token)
             if own is None:
                 if len(self.known) >= CACHED_TOKENS:
                     self.known.clear()
-                own = self.known[token] = self._weigh(token, DISGUISED.search(token) is not None)
+                own = self.known[token] = self._weigh(token)
             if own:
                 found |= own
-        for spaced in SPACED_OUT.finditer(text):
-            found |= self._weigh(spaced[0], True)
         return found
 
     def total(self, text: str) -> float:
@@ -161,7 +161,8 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, decoder: Decoder) -> T
 
     A weight is the log odds of a toxic document among those with the word,
     against the odds of any document, with both counts moved by their chance
-    error so that rare words don't count by luck.  Without toxic or without clean
+    error so that rare words don't count by luck.  Disguised and spaced-out words
+    count as the words they most likely are.  Without toxic or without clean
     documents every score is the same.
     """
     known = labels.select(F.col("doc_id").alias("labelled"), "toxic").dropna()
@@ -176,10 +177,14 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, decoder: Decoder) -> T
     chosen = docs.join(F.broadcast(known), F.col("doc_id") == F.col("labelled")).select("text", "toxic").dropna()
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        @lru_cache(CACHED_TOKENS)
+        def best_reading(token: str) -> list[str]:
+            return readings_of(token, decoder)[0]
+
         for batch in batches:
             total: dict[bool, Counter] = {False: Counter(), True: Counter()}
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words = {w for token in set(text.lower().split()) for w in restored_words(token, decoder)[:1]}
+                words = {word for token in tokens_of(text) for word in best_reading(token)}
                 total[toxic > 0].update({f for word in words for f in features(word)})
             names = list(total[False] | total[True])
             yield pd.DataFrame({"word": names, "toxic": [total[True][n] for n in names], "clean": [total[False][n] for n in names]})
