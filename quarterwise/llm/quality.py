@@ -2,7 +2,9 @@
 
 For each language and source the centre and the covariance of four transformed
 statistics are estimated robustly, by the minimum covariance determinant: from
-the three quarters of the documents that lie closest together.  A document is
+the three quarters of the documents that lie closest together.  Each estimate is
+pulled towards that of the language and this towards that of all documents, the
+less the more documents it rests on.  A document is
 rejected when its Mahalanobis distance from them is beyond the cutoff.
 Everything is built-in column functions and sums per group that combine before
 they are shuffled.
@@ -20,8 +22,10 @@ from quarterwise.llm.shared import BLANKS, covered, let, stored
 
 MIN_WORDS, MAX_REPEAT_PERCENT, WINDOW_WORDS = 20, 30, 8
 FEATURES = ("x0", "x1", "x2", "x3")
-#: Share of a group the estimate rests on; smaller groups than this use the estimate of all documents.
-CORE, MIN_GROUP = 0.75, 100
+#: Share of a group the estimate rests on.
+CORE = 0.75
+#: How many documents the estimate above counts for: few for the centre, which few documents show well, more for the spread.
+CENTRE_PULL, SPREAD_PULL = 10, 100
 #: Variance added to each statistic, so that one most documents lack doesn't reject for a trace of it.
 RIDGES = (0.01, 0.005, 0.01, 0.01)
 #: Median and 99.9 % point of the chi-squared distribution with four degrees of freedom.
@@ -80,12 +84,41 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _estimates(core: DataFrame) -> DataFrame:
-    """Per group: centre ``m*``, the Cholesky factor ``l**`` of the covariance, and its log determinant."""
+def _pulled(rows: DataFrame, mix: dict[str, Column], small: bool) -> DataFrame:
+    """``rows`` (one per group) with the columns of ``mix``, made of a group's own values and those ``above_`` it."""
+    levels = [rows.where("level = 0")]
+    for level in (1, 2):
+        above = levels[-1].select(*(F.col(name).alias(f"above_{name}") for name in rows.columns))
+        above = F.broadcast(above) if small else above
+        joined = rows.where(F.col("level") == level).join(above, F.col("parent") == F.col("above_group"))
+        levels.append(joined.withColumns(mix).select(*rows.columns))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _between(name: str, pull: int) -> Column:
+    """The mean of a group's own value and the one above it, weighted by the documents each counts for."""
+    return (F.col("n") * F.col(name) + pull * F.col(f"above_{name}")) / (F.col("n") + pull)
+
+
+def _estimates(core: DataFrame, small: bool) -> DataFrame:
+    """Per group: centre ``m*``, the Cholesky factor ``l**`` of the covariance, and its log determinant.
+
+    While it is unsure whether the group's own centre or the one above it holds,
+    the distance between them widens the covariance.  For one or two documents
+    it hardly does, so that outliers alone in a group stay outliers.
+    """
     n = range(len(FEATURES))
     sums = [F.avg(FEATURES[i]).alias(f"m{i}") for i in n]
     sums += [F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i in n for j in range(i + 1)]
-    rows = core.groupBy("group").agg(*sums)
+    rows = stored(core.groupBy("group", "level", "parent").agg(F.count("*").alias("n"), *sums))
+    apart = [F.col(f"m{i}") - F.col(f"above_m{i}") for i in n]
+    share = F.col("n") / (F.col("n") + CENTRE_PULL)
+    unsure = F.pow(share * (1 - share), 2)
+    mix = {f"m{i}": _between(f"m{i}", CENTRE_PULL) for i in n}
+    for i in n:
+        for j in range(i + 1):
+            mix[f"c{i}{j}"] = _between(f"c{i}{j}", SPREAD_PULL) + unsure * apart[i] * apart[j]
+    rows = _pulled(rows, mix, small)
     for i in n:
         for j in range(i + 1):
             left = reduce(lambda c, k: c - F.col(f"l{i}{k}") * F.col(f"l{j}{k}"), range(j), F.col(f"c{i}{j}"))
@@ -117,9 +150,11 @@ def _core(measured: DataFrame, small: bool) -> DataFrame:
 def robust_estimates(rows: DataFrame) -> DataFrame:
     """Minimum covariance determinant estimates of the features per ``group``, with the ``scale`` of distances.
 
+    Groups of ``level`` 1 and 2 are pulled towards their ``parent``, a group of the level before.
+
     The first core lies around the medians.  Every further step estimates from
-    the core and takes the rows nearest to the estimate as the next one, which
-    never raises the determinant, until it no longer falls.
+    the core and takes the rows nearest to the estimate as the next one, until
+    the determinant no longer falls.
     """
     medians = rows.groupBy("group").agg(*(F.percentile_approx(x, 0.5, 10_000).alias(f"m{x}") for x in FEATURES))
     medians = stored(medians.withColumnRenamed("group", "of"))
@@ -127,42 +162,44 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     sent = F.broadcast if small else (lambda groups: groups)
     offsets = reduce(add, [F.pow(F.col(x) - F.col(f"m{x}"), 2) for x in FEATURES])
     start = rows.join(sent(medians), F.col("group") == F.col("of")).withColumn("distance", offsets)
-    estimates, last = stored(_estimates(_core(start.select(*rows.columns, "distance"), small))), None
+    estimates, last = stored(_estimates(_core(start.select(*rows.columns, "distance"), small), small)), None
     for _ in range(MAX_STEPS):
         total = estimates.agg(F.sum("log_det")).first()[0]
         if total is None or last is not None and total > last - 1e-3:
             break
         last = total
-        estimates = stored(_estimates(_core(_with_distance(rows, sent(estimates)), small)))
-    middle = _with_distance(rows, sent(estimates)).groupBy("group").agg(
-        F.greatest(F.percentile_approx("distance", 0.5, 10_000) / CHI2_MEDIAN, F.lit(1.0)).alias("scale")
-    )
-    return sent(stored(estimates.join(middle, F.col("of") == F.col("group")).drop("group")))
+        estimates = stored(_estimates(_core(_with_distance(rows, sent(estimates)), small), small))
+    middle = stored(_with_distance(rows, sent(estimates)).groupBy("group", "level", "parent").agg(
+        F.count("*").alias("n"),
+        F.ln(F.greatest(F.percentile_approx("distance", 0.5, 10_000) / CHI2_MEDIAN, F.lit(1.0))).alias("log_scale"),
+    ))
+    # Pulled as logarithms, so that a small group of outliers can't excuse itself.
+    scales = _pulled(middle, {"log_scale": _between("log_scale", SPREAD_PULL)}, small).select("group", F.exp("log_scale").alias("scale"))
+    return sent(stored(estimates.join(scales, F.col("of") == F.col("group")).drop("group")))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """``doc_id``, the counts of its text, ``base_failed``, ``distance`` and ``kept`` of every document.
 
     Documents of under 20 words, or with over 30 % of them in repeated windows,
-    fail outright and don't enter the estimates.  A group of under 100 other
-    documents is judged by the estimate of all documents.  Null languages and
-    sources are groups like others.  Rows that repeat a ``doc_id`` are judged one
+    fail outright and don't enter the estimates.  Null languages and sources are groups like others.  Rows that repeat a ``doc_id`` are judged one
     by one.  Columns other than ``doc_id``, ``text``, ``lang`` and ``source`` are
     ignored.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    kind = F.to_json(F.struct("lang", "source")).alias("kind")
-    counted = docs.select("doc_id", kind, *text_statistics(F.col("text"))).withColumn("base_failed", failed)
+    kind = F.to_json(F.struct("lang", "source")).alias("group")
+    language = F.concat(F.lit("language "), F.to_json(F.struct("lang"))).alias("language")
+    counted = docs.select("doc_id", kind, language, *text_statistics(F.col("text"))).withColumn("base_failed", failed)
     counted = stored(counted)
     passed = counted.where("not base_failed").withColumns(_features())
-    sizes = passed.groupBy("kind").count().select(F.col("kind").alias("group"), (F.col("count") >= MIN_GROUP).alias("own"))
-    grouped = passed.select(F.explode(F.array("kind", F.lit("all"))).alias("group"), *FEATURES)
-    estimates = robust_estimates(stored(grouped.join(sizes.where("own"), "group", "left_semi").unionByName(
-        grouped.where("group = 'all'")
-    )))
-    own = estimates.select(F.col("of").alias("known"))
-    judged = passed.join(own, F.col("kind") == F.col("known"), "left").withColumn("group", F.coalesce("known", F.lit("all")))
-    measured = _with_distance(judged, estimates.drop("scale")).join(
+    levels = [(F.lit("all"), F.lit("")), (F.col("language"), F.lit("all")), (F.col("group"), F.col("language"))]
+    groups = [
+        F.struct(group.alias("group"), F.lit(level).alias("level"), parent.alias("parent"))
+        for level, (group, parent) in enumerate(levels)
+    ]
+    grouped = passed.select(F.explode(F.array(*groups)).alias("of"), *FEATURES).select("of.*", *FEATURES)
+    estimates = robust_estimates(stored(grouped))
+    measured = _with_distance(passed, estimates.drop("scale")).join(
         estimates.select(F.col("of").alias("scaled"), "scale"), F.col("group") == F.col("scaled")
     )
     names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
