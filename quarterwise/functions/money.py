@@ -84,3 +84,8 @@ def exact_difference(a: Column | str, b: Column | str, scale: int = 8) -> Column
     b = F.col(b) if isinstance(b, str) else b
     operand = f"decimal({DIFF_WHOLE_DIGITS + scale},{scale})"
     return (a.cast(operand) - b.cast(operand)).cast(f"decimal(38,{scale})")
+
+
+def exact_sum(a: Column | str, b: Column | str, scale: int = 8) -> Column:
+    """``a + b`` with ``scale`` places kept, as :func:`exact_difference` keeps them."""
+    return exact_difference(a, -(F.col(b) if isinstance(b, str) else b), scale)

@@ -21,7 +21,7 @@ def _first_day(year: Column, quarter: Column) -> Column:
     return F.make_date(year.cast("int"), F.substring(quarter, 2, 1).cast("int") * 3 - 2, F.lit(1))
 
 
-def _with_employee() -> Column:
+def with_employee() -> Column:
     """True for rows with an employee; reads the period too, so that no row's date goes unchecked."""
     return F.when(F.col("employee_code").isNull(), F.col("year") < 0).otherwise(F.col("year") >= 0)
 
@@ -38,8 +38,8 @@ def payment_days_late(disbursements: DataFrame, grace_days: int = periods.GRACE_
 
 def employee_quarter_lines(payslips: DataFrame, pay_codes: DataFrame, disbursements: DataFrame) -> DataFrame:
     """Every payslip line and payment a report row sums, tagged with the row's key; values as they are."""
-    lines = rc.payable_lines(payslips, pay_codes).where(_with_employee()).withColumn("source", F.lit("payslips"))
-    paid = rc.tag_payment_period(disbursements).where(_with_employee()).withColumn("source", F.lit("disbursements"))
+    lines = rc.payable_lines(payslips, pay_codes).where(with_employee()).withColumn("source", F.lit("payslips"))
+    paid = rc.tag_payment_period(disbursements).where(with_employee()).withColumn("source", F.lit("disbursements"))
     both = lines.select(*(c for c in DETAIL_COLUMNS if c in lines.columns)).unionByName(
         paid.select(*(c for c in DETAIL_COLUMNS if c in paid.columns)), allowMissingColumns=True
     )
@@ -110,10 +110,12 @@ def quarter_settlement(payslips: DataFrame, pay_codes: DataFrame, disbursements:
     """
     owed = rc.quarterly_payable(payslips, pay_codes)
     to_date = F.sum("total_super_payable").over(Window.partitionBy("employee_code").orderBy("year", "quarter"))
-    owed = owed.select(*rc.KEY, to_date.alias("level")).where("level > 0")
+    # Both sides keep every place: a union of two decimal types would cut the longer fraction.
+    owed = owed.select(*rc.KEY, to_date.cast(money.PRICED_TYPE).alias("level")).where("level > 0")
     tagged = rc.tag_payment_period(disbursements).withColumn("day", periods.payment_day("payment_made"))
     daily = rc.sum_of_employees(tagged, ["employee_code", "day"], {"paid": money.sum_or_zero("sgc_amount")})
-    paid = daily.select("employee_code", "day", F.sum("paid").over(Window.partitionBy("employee_code").orderBy("day")).alias("level"))
+    paid_to_date = F.sum("paid").over(Window.partitionBy("employee_code").orderBy("day")).cast(money.PRICED_TYPE)
+    paid = daily.select("employee_code", "day", paid_to_date.alias("level"))
     both = owed.unionByName(paid, allowMissingColumns=True)
     reached = Window.partitionBy("employee_code").orderBy(F.desc("level"), F.col("year").asc_nulls_first(), "quarter")
     settled = both.withColumn("settled_on", F.min("day").over(reached.rowsBetween(Window.unboundedPreceding, 0)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwise.functions import money
-from quarterwise.operators import audits, followup
+from quarterwise.operators import audits, codes, followup, spans
 from quarterwise.operators import reconcile as rc
 from quarterwise.sinks import csv as csv_sink
 from quarterwise.sinks import publish, storage
@@ -279,3 +279,28 @@ def report_table_by_year(spark: SparkSession, base_dir: str, table: str | None =
     table = table or f"quarterwise_report_{uuid.uuid4().hex[:12]}"
     table_sink.write_report_by_year(_report(spark, base_dir), table)
     return table_sink.read_report_table(spark, table)
+
+
+def employees_by_span(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Estimated employees with ordinary time earnings in every span of quarters.
+
+    One summary per quarter is stored as ``table``; every span is answered from it.
+    """
+    t = load_payroll(spark, base_dir)
+    table = table or f"quarterwise_employee_sketches_{uuid.uuid4().hex[:12]}"
+    lines = rc.earned_lines(t.payslips, t.pay_codes, money.DEFAULT_RATE, TREATMENT_COLUMN)
+    spans.employee_sketches(lines).write.saveAsTable(table)
+    return spans.employees_by_span(spark.table(table))
+
+
+def reconcile_by_dated_codes(
+    payslips: DataFrame, mappings: DataFrame, disbursements: DataFrame, set_aside: str | None = None
+) -> DataFrame:
+    """The report when each line takes the mappings valid on its period end.
+
+    Lines whose code is mapped, but not on their end, are written to the table ``set_aside``.
+    """
+    set_aside = set_aside or f"quarterwise_undated_{uuid.uuid4().hex[:12]}"
+    lines = codes.dated_lines(payslips, mappings)
+    lines.where("times is null").select("employee_code", "code", "amount", "end").write.saveAsTable(set_aside)
+    return codes.reconcile_dated_codes(lines, disbursements)

@@ -332,3 +332,98 @@ UNION ALL
 SELECT 'disbursements', employee_code, payment_made, true
 FROM disbursements WHERE ({_PAYMENT_TIME}) IS NULL""",
 )
+
+# Amounts laid end to end: an amount counts as far as it lifts the running total above 0 and all earlier totals.
+PAYMENT_ALLOCATION_SQL = _with(
+    f"""{_QUARTERLY},
+owed_totals AS (
+  SELECT employee_code, year, quarter,
+         sum(total_super_payable) OVER (PARTITION BY employee_code ORDER BY year, quarter) AS total
+  FROM quarterly_payable
+),
+owed AS (
+  SELECT *, greatest(0, max(total) OVER (PARTITION BY employee_code ORDER BY year, quarter)) AS high,
+         greatest(0, coalesce(max(total) OVER (PARTITION BY employee_code ORDER BY year, quarter
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS low
+  FROM owed_totals
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY employee_code ORDER BY substr(payment_made, 1, 10), sgc_amount NULLS FIRST,
+                                                                    payment_made, payment_ref NULLS FIRST) AS place
+  FROM tagged_payments WHERE employee_code IS NOT NULL
+),
+paid_totals AS (
+  SELECT *, sum(CAST(coalesce(sgc_amount, 0) AS DECIMAL(38,8))) OVER (PARTITION BY employee_code ORDER BY place) AS total
+  FROM placed
+),
+paid AS (
+  SELECT *, greatest(0, max(total) OVER (PARTITION BY employee_code ORDER BY place)) AS high,
+         greatest(0, coalesce(max(total) OVER (PARTITION BY employee_code ORDER BY place
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS low
+  FROM paid_totals
+),
+most AS (SELECT employee_code, max(high) AS high FROM paid GROUP BY employee_code),
+due AS (SELECT employee_code, max(high) AS high FROM owed GROUP BY employee_code)""",
+    """SELECT employee_code, year, quarter, payment_made, sgc_amount, payment_ref, CAST(allocated AS DECIMAL(38,8)) AS allocated
+FROM (
+  SELECT p.employee_code, o.year, o.quarter, payment_made, sgc_amount, payment_ref,
+         least(p.high, o.high) - greatest(p.low, o.low) AS allocated
+  FROM paid p JOIN owed o ON p.employee_code = o.employee_code AND p.low < o.high AND o.low < p.high
+  UNION ALL
+  SELECT p.employee_code, NULL, NULL, payment_made, sgc_amount, payment_ref, p.high - greatest(p.low, coalesce(d.high, 0))
+  FROM paid p LEFT JOIN due d ON p.employee_code = d.employee_code
+  UNION ALL
+  SELECT o.employee_code, year, quarter, NULL, NULL, NULL, o.high - greatest(o.low, coalesce(m.high, 0))
+  FROM owed o LEFT JOIN most m ON o.employee_code = m.employee_code
+) WHERE allocated > 0""",
+)
+
+PROBABLE_DOUBLE_PAYMENTS_SQL = """WITH made AS (
+  SELECT DISTINCT employee_code, payment_made, sgc_amount, payment_ref, CAST(substr(payment_made, 1, 10) AS DATE) AS d
+  FROM disbursements WHERE employee_code IS NOT NULL AND sgc_amount > 0
+)
+SELECT b.employee_code, b.payment_made, b.sgc_amount, b.payment_ref,
+       count(*) AS earlier_payments, min(a.payment_made) AS first_made
+FROM made a JOIN made b ON a.employee_code = b.employee_code AND a.sgc_amount = b.sgc_amount AND b.d - a.d BETWEEN 0 AND 7
+WHERE coalesce(a.payment_ref <> b.payment_ref, true)
+  AND (a.payment_made < b.payment_made
+       OR (a.payment_made = b.payment_made AND b.payment_ref IS NOT NULL AND (a.payment_ref IS NULL OR a.payment_ref < b.payment_ref)))
+GROUP BY b.employee_code, b.payment_made, b.sgc_amount, b.payment_ref"""
+
+PAY_BREAKS_SQL = _with(
+    f"""{_QUARTERLY},
+numbered AS (SELECT employee_code, year * 4 + CAST(substr(quarter, 2) AS BIGINT) - 1 AS n FROM quarterly_payable),
+firsts AS (SELECT * FROM numbered a WHERE NOT EXISTS (FROM numbered b WHERE b.employee_code = a.employee_code AND b.n = a.n - 1)),
+lasts AS (SELECT * FROM numbered a WHERE NOT EXISTS (FROM numbered b WHERE b.employee_code = a.employee_code AND b.n = a.n + 1)),
+runs AS (
+  SELECT f.employee_code, f.n AS a, min(l.n) AS z
+  FROM firsts f JOIN lasts l ON f.employee_code = l.employee_code AND l.n >= f.n GROUP BY f.employee_code, f.n
+)""",
+    """SELECT employee_code, a // 4 AS from_year, 'Q' || (a % 4 + 1) AS from_quarter, z // 4 AS to_year, 'Q' || (z % 4 + 1) AS to_quarter,
+       z - a + 1 AS quarters, (SELECT min(n.a) FROM runs n WHERE n.employee_code = r.employee_code AND n.a > r.z) - z - 1 AS gap_quarters
+FROM runs r""",
+)
+
+EMPLOYEES_BY_SPAN_SQL = _with(
+    f"""{_PAYABLE_LINES},
+numbered AS (
+  SELECT DISTINCT employee_code, year, quarter, year * 4 + CAST(substr(quarter, 2) AS BIGINT) AS n
+  FROM payable_lines WHERE employee_code IS NOT NULL
+),
+quarters AS (SELECT DISTINCT year, quarter, n FROM numbered)""",
+    """SELECT a.year AS from_year, a.quarter AS from_quarter, z.year AS to_year, z.quarter AS to_quarter,
+       CAST(count(DISTINCT e.employee_code) AS DOUBLE) AS employees
+FROM quarters a JOIN quarters z ON a.n <= z.n JOIN numbered e ON e.n BETWEEN a.n AND z.n
+GROUP BY ALL""",
+)
+
+_TOTALS = "count(*) AS periods, " + ", ".join(
+    f"{_round2(f'sum({c})')} AS {c}" for c in ("total_ote", "total_super_payable", "total_disbursed", "variance")
+)
+REPORT_TOTALS_SQL = _with(
+    _QUARTERLY,
+    f"""SELECT 'employee' AS level, employee_code, NULL AS year, NULL AS quarter, {_TOTALS} FROM variance GROUP BY employee_code
+UNION ALL SELECT 'quarter', NULL, year, quarter, {_TOTALS} FROM variance GROUP BY year, quarter
+UNION ALL SELECT 'year', NULL, year, NULL, {_TOTALS} FROM variance GROUP BY year
+UNION ALL SELECT 'overall', NULL, NULL, NULL, {_TOTALS} FROM variance HAVING count(*) > 0""",
+)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwise.functions import money, periods
-from quarterwise.operators import analytics, audits, followup
+from quarterwise.operators import analytics, audits, codes, followup, payments, spans
 from quarterwise.operators import reconcile as rc
 from quarterwise.sources.tables import TREATMENT_COLUMN, load_payroll
 
@@ -434,3 +434,30 @@ def quarter_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each quarter's contribution was finally paid in full, and how many days overdue."""
     t = _tables(spark, base_dir)
     return followup.quarter_settlement(t.payslips, t.pay_codes, t.disbursements)
+
+
+def payment_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each payment settled which quarter's contribution, and what is left over on either side."""
+    t = _tables(spark, base_dir)
+    return payments.payment_allocation(t.payslips, t.pay_codes, t.disbursements)
+
+
+def probable_double_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments of the same employee and amount as one in the week before, under another reference."""
+    return payments.probable_double_payments(_tables(spark, base_dir).disbursements)
+
+
+def pay_code_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pay codes that a payslip code without a mapping was probably meant to be."""
+    t = _tables(spark, base_dir)
+    return codes.pay_code_suggestions(t.payslips, t.pay_codes)
+
+
+def pay_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each employee's unbroken runs of paid quarters and the gaps between them."""
+    return spans.pay_breaks(quarterly_payable(spark, base_dir))
+
+
+def reconciliation_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report's totals by employee, by quarter, by year and overall."""
+    return spans.report_totals(quarterly_variance(spark, base_dir))

@@ -55,6 +55,21 @@ def overwrite_partitions(df: DataFrame, table: str, columns: list[str], parts: t
         spark.conf.set(key, before)
 
 
+def clear_partition(spark: SparkSession, table: str, **parts: str | int) -> None:
+    """Leave ``table`` without rows in the partition that ``parts`` names, by overwriting it with none."""
+    def literal(value: str | int) -> str:
+        return str(value) if isinstance(value, int) else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    spec = ", ".join(f"{name} = {literal(value)}" for name, value in parts.items())
+    nothing = ", ".join(f"CAST(NULL AS {kind})" for name, kind in spark.table(table).dtypes if name not in parts)
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {nothing} WHERE false")
+
+
+def _years(rows: DataFrame) -> set[int]:
+    """The years ``rows`` has; there is one value per year of payroll."""
+    return {row["year"] for row in rows.select("year").distinct().collect()}
+
+
 def write_sorted_report(report: DataFrame, table: str) -> None:
     """Store the report as ``table``, its files in key order."""
     report.orderBy(*rc.KEY).write.format("parquet").saveAsTable(table)
@@ -88,23 +103,32 @@ def upsert(
     """Merge a batch of payslip lines and payments into the stored report ``table``.
 
     ``batch`` names the batch.  The ledger keeps every batch's exact totals as
-    a partition of that name, and the report's touched years are summed from it
+    partitions of that name, and the report's touched years are summed from it
     anew.  So a batch stopped half-way, or given again, replaces its own totals
-    and never counts twice.
+    and never counts twice, also where a correction moved them to other years.
     """
     totals = rc.zero_fill(
         rc.ledger_full_join(rc.quarterly_payable(payslips, pay_codes), rc.quarterly_disbursed(disbursements))
     )
-    ledger = ledger_table(table)
-    overwrite_partitions(totals.withColumn("batch", F.lit(batch)), ledger, LEDGER_COLUMNS, ("batch", "year"))
-    stored = spark.table(ledger)
-    touched = stored.where(F.col("batch") == batch).select("year").distinct()
-    merged = stored.join(touched, "year").groupBy(*rc.KEY).agg(
+    ensure_checkpoint_dir(spark)
+    totals = totals.withColumn("batch", F.lit(batch)).checkpoint()
+    ledger, own = ledger_table(table), F.col("batch") == batch
+    before = _years(spark.table(ledger).where(own)) if spark.catalog.tableExists(ledger) else set()
+    left = before - _years(totals)
+    overwrite_partitions(totals, ledger, LEDGER_COLUMNS, ("batch", "year"))
+    touched = F.col("year").isin(sorted(before | _years(totals)))
+    stored = spark.table(ledger).where(touched & ~(own & F.col("year").isin(sorted(left))))
+    merged = stored.groupBy(*rc.KEY).agg(
         F.sum("total_ote").cast(money.TOTAL_TYPE).alias("total_ote"),
         F.sum("total_super_payable").cast(money.PRICED_TYPE).alias("total_super_payable"),
         F.sum("total_disbursed").cast(money.TOTAL_TYPE).alias("total_disbursed"),
     )
     overwrite_partitions(_rounded(merged), table, REPORT_TABLE_COLUMNS)
+    # The batch's old totals go last: if the job stops before, the next run still finds the years they touch.
+    for year in sorted(left - _years(stored)):
+        clear_partition(spark, table, year=year)
+    for year in sorted(left):
+        clear_partition(spark, ledger, batch=batch, year=year)
 
 
 def replace_keys(updates: DataFrame, table: str, columns: list[str]) -> None:

@@ -1,4 +1,4 @@
-"""Small worked examples: a three-line payroll end to end, single steps, and quarter boundaries."""
+"""Worked examples: a payroll of edge cases, end to end, and the boundaries of quarters."""
 
 from __future__ import annotations
 
@@ -13,41 +13,6 @@ from quarterwise.operators import reconcile as rc
 
 D = Decimal
 
-PAYSLIPS = [(71, "C1", D(820), "2022-02-17"), (72, "C2", D(3100), "2022-05-09"), (71, "C1", D(640), "2022-06-21")]
-CODES = [("C1", "OTE"), ("C2", "Not OTE")]
-PAYMENTS = [
-    (71, "2022-03-03T08:15:00", D(80)), (72, "2022-06-01T17:40:00", D(310)), (71, "2022-09-12T12:00:00", D(55)),
-]
-
-
-def _tables(spark, key_type="bigint", payslips=PAYSLIPS, codes=CODES, payments=PAYMENTS):
-    return (
-        spark.createDataFrame(payslips, f"employee_code {key_type}, code string, amount decimal(18,4), `end` string"),
-        spark.createDataFrame(codes, "pay_code string, ote_treament string"),
-        spark.createDataFrame(payments, f"employee_code {key_type}, payment_made string, sgc_amount decimal(18,4)"),
-    )
-
-
-def test_end_to_end_report_in_order(spark):
-    rows = [tuple(r) for r in rc.reconcile(*_tables(spark)).collect()]
-    assert rows == [
-        (71, 2022, "Q1", D("820.00"), D("77.90"), D("80.00"), D("-2.10")),
-        (71, 2022, "Q2", D("640.00"), D("60.80"), D("0.00"), D("60.80")),
-        (71, 2022, "Q3", D("0.00"), D("0.00"), D("55.00"), D("-55.00")),
-        (72, 2022, "Q2", D("0.00"), D("0.00"), D("310.00"), D("-310.00")),
-    ]
-
-
-def test_text_employee_codes(spark):
-    """Codes such as K-7 pass through every step and the numbering of the report."""
-    name = {71: "K-7", 72: "M-2"}
-    lines = [(name[e], *rest) for e, *rest in PAYSLIPS]
-    payments = [(name[e], *rest) for e, *rest in PAYMENTS]
-    report = rc.reconcile(*_tables(spark, "string", lines, CODES, payments), sort=False)
-    placed = sorted(tuple(r)[:4] for r in analytics.report_positions(report).collect())
-    assert placed == [(1, "K-7", 2022, "Q1"), (2, "K-7", 2022, "Q2"), (3, "K-7", 2022, "Q3"), (4, "M-2", 2022, "Q2")]
-
-
 @pytest.mark.parametrize(
     "quarter, ends, payments",
     [
@@ -100,8 +65,16 @@ EDGE_PAYMENTS = [
 ]
 
 
+def _tables(spark, lines, payments, employee="bigint"):
+    return (
+        spark.createDataFrame(lines, f"employee_code {employee}, code string, amount decimal(18,4), `end` string"),
+        spark.createDataFrame(EDGE_CODES, "pay_code string, ote_treament string"),
+        spark.createDataFrame(payments, f"employee_code {employee}, payment_made string, sgc_amount decimal(18,4)"),
+    )
+
+
 def test_edge_cases_report_in_order(spark):
-    report = rc.reconcile(*_tables(spark, payslips=EDGE_LINES, codes=EDGE_CODES, payments=EDGE_PAYMENTS))
+    report = rc.reconcile(*_tables(spark, EDGE_LINES, EDGE_PAYMENTS))
     assert [tuple(r) for r in report.collect()] == [
         (1, 2023, "Q4", D("1000.00"), D("95.00"), D("95.00"), D("0.00")),
         (2, 2023, "Q4", D("1000.00"), D("95.00"), D("0.00"), D("95.00")),
@@ -113,3 +86,15 @@ def test_edge_cases_report_in_order(spark):
         (8, 2023, "Q1", D("3.00"), D("0.28"), D("0.00"), D("0.28")),
         (10, 2023, "Q1", D("1.00"), D("0.10"), D("0.01"), D("0.08")),
     ]
+
+
+def test_text_employee_codes(spark):
+    """Codes of letters and digits pass through every step, and the report is numbered in their order as text."""
+    def renamed(rows):
+        return [(e if e is None else f"E{e}", *rest) for e, *rest in rows]
+
+    report = rc.reconcile(*_tables(spark, renamed(EDGE_LINES), renamed(EDGE_PAYMENTS), "string"), sort=False)
+    placed = sorted(tuple(r)[:4] for r in analytics.report_positions(report).collect())
+    assert [(place, code) for place, code, _, _ in placed] == list(
+        enumerate(["E1", "E10", "E2", "E2", "E3", "E5", "E6", "E7", "E8"], 1)
+    )

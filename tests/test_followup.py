@@ -78,3 +78,11 @@ def test_quarters_settle_oldest_first(spark):
         (1, 2024, "Q2", D("190.00"), date(2024, 5, 8), 0),
         (2, 2024, "Q2", D("9.50"), None, None),
     }
+
+
+def test_a_quarter_is_settled_only_when_paid_to_the_last_place(spark):
+    lines, codes = [(1, "A", D("10.0001"), "2024-01-31")], [("A", "OTE")]  # 0.9500095 owed
+    short = followup.quarter_settlement(*_tables(spark, lines, codes, [(1, "2024-02-01T00:00:00", D("0.9500"), "a")]))
+    assert [r["settled_on"] for r in short.collect()] == [None]
+    full = followup.quarter_settlement(*_tables(spark, lines, codes, [(1, "2024-02-01T00:00:00", D("0.9501"), "a")]))
+    assert [r["settled_on"] for r in full.collect()] == [date(2024, 2, 1)]

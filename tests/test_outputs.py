@@ -130,6 +130,25 @@ def test_year_table_and_upsert_equal_a_full_run(spark, small_dir, small_report,
     assert len(parts) > 1 and all(p.startswith("year=") for p in parts)
 
 
+def test_a_corrected_batch_moves_its_totals_to_another_year(spark):
+    table = f"quarterwise_test_{uuid.uuid4().hex[:8]}"
+    codes = spark.createDataFrame([("A", "OTE")], "pay_code string, ote_treament string")
+    paid = spark.createDataFrame([], "employee_code long, payment_made string, sgc_amount decimal(18,4)")
+
+    def lines(*ends):
+        return spark.createDataFrame([(1, "A", 100, e) for e in ends], "employee_code long, code string, amount int, end string")
+
+    def stored():
+        return sorted((r["year"], int(r["total_ote"])) for r in table_sink.read_report_table(spark, table).collect())
+
+    table_sink.upsert(spark, table, "it's b", lines("2022-02-01", "2021-02-01"), codes, paid)
+    table_sink.upsert(spark, table, "other", lines("2021-02-01"), codes, paid)
+    assert stored() == [(2021, 200), (2022, 100)]
+    for _ in range(2):
+        table_sink.upsert(spark, table, "it's b", lines("2023-02-01"), codes, paid)
+        assert stored() == [(2021, 100), (2023, 100)]
+
+
 def test_report_table_by_year(spark, small_dir, small_report):
     back = jobs.report_table_by_year(spark, small_dir)
     assert_same_rows(rows_of(back), small_report)

@@ -58,6 +58,10 @@ CASES = {
     "repeated_disbursements": (reports.repeated_disbursements, sql.REPEATED_DISBURSEMENTS_SQL),
     "treatment_breakdown": (reports.treatment_breakdown, sql.TREATMENT_BREAKDOWN_SQL),
     "input_validation": (reports.input_validation, sql.INPUT_VALIDATION_SQL),
+    "payment_allocation": (reports.payment_allocation, sql.PAYMENT_ALLOCATION_SQL),
+    "double_payments": (reports.probable_double_payments, sql.PROBABLE_DOUBLE_PAYMENTS_SQL),
+    "pay_breaks": (reports.pay_breaks, sql.PAY_BREAKS_SQL),
+    "report_totals": (reports.reconciliation_totals, sql.REPORT_TOTALS_SQL),
 }
 
 
@@ -75,9 +79,9 @@ LENIENT = {
 
 PAYSLIPS_ONLY = {
     "sum_payable", "quarterly_payable", "payable_lines", "payable_by_pay_code",
-    "employees_never_paid", "dropped_null_employee",
+    "employees_never_paid", "dropped_null_employee", "pay_breaks",
 }
-PAYMENTS_ONLY = {"sum_disbursed", "quarterly_disbursed", "tag_payment_period"}
+PAYMENTS_ONLY = {"sum_disbursed", "quarterly_disbursed", "tag_payment_period", "double_payments"}
 
 
 def _blocked(con, name: str) -> bool:
