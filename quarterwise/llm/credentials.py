@@ -208,6 +208,12 @@ def secret_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
     return texts.select("doc_id", let(base, judged).alias("found")).select("doc_id", "found.*")
 
 
+def span_count(spans: Column, kind: str) -> Column:
+    """How many of ``spans`` are of ``kind``, the name of a pattern."""
+    rank = [pattern.kind for pattern in PATTERNS].index(kind)
+    return F.size(F.filter(spans, lambda span: span["rank"] == rank)).cast("long")
+
+
 def span_list(spans: Column) -> Column:
     """``spans`` as ``kind:start:end``, comma-joined."""
     kinds = F.array(*[F.lit(pattern.kind) for pattern in (*PATTERNS, LONG_RUN)])

@@ -86,10 +86,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds what looks like a credential, without the credentials themselves."""
     ratios = credentials.log_ratios(credentials.labelled_samples(spark))
     found = credentials.secret_spans(_table(spark, folder, "documents"), ratios)
-    counts = [
-        F.size(F.filter("base", lambda span, rank=rank: span["rank"] == rank)).cast("long").alias(f"n_{pattern.kind}")
-        for rank, pattern in enumerate(credentials.PATTERNS)
-    ]
+    counts = [credentials.span_count(F.col("base"), pattern.kind).alias(f"n_{pattern.kind}") for pattern in credentials.PATTERNS]
     base, spans = credentials.span_list(F.col("base")), credentials.span_list(F.col("spans"))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
 
