@@ -16,6 +16,7 @@ from quarterwise.llm import (
     quality,
     repeated_lines,
     toxicity,
+    vector_search,
 )
 from quarterwise.llm.shared import held_out, learning_rows
 from quarterwise.sinks.storage import session_location
@@ -97,3 +98,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn_toxic_words(docs, labels.where(learning_rows(labels)), toxicity.corpus_decoder(docs))
     scored = docs.select("doc_id", held_out(docs).alias("held_out"), toxicity.toxicity_of(model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one, among all."""
+    return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
