@@ -3,8 +3,9 @@
 Each document gets a hash-random key.  Range-sorting by source and key, with one
 sum of words per partition, gives every source's running total without a task
 that sees a whole source.  The mix takes whole passes over a source and then its
-documents in key order up to the exact word of the budget.  Where that cut lies
-is one row per source, so documents are only compared with it, never shuffled.
+documents in key order up to the budget.  The document that holds the budget's
+last word comes whole or not at all, whichever is nearer.  Where that cut lies is
+one row per source, so documents are only compared with it, never shuffled.
 """
 
 from __future__ import annotations
@@ -95,7 +96,8 @@ def source_cuts(sizes: DataFrame, **goals) -> DataFrame:
 def _taken(size: Column) -> Column:
     """Words the mix takes of a document, its repeats counted."""
     here, cut = F.struct(_draw().alias("draw"), "doc_id"), F.struct(F.col("cut_draw").alias("draw"), F.col("cut_id").alias("doc_id"))
-    last = F.when(F.col("cut_draw").isNull(), 0).when(here < cut, size).when(here == cut, F.col("cut_words")).otherwise(0)
+    nearer_whole = (here == cut) & (2 * F.col("cut_words") >= size)
+    last = F.when(F.col("cut_draw").isNotNull() & ((here < cut) | nearer_whole), size).otherwise(0)
     return (F.col("passes") * size + last).cast("long")
 
 
@@ -107,7 +109,8 @@ def _with_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
 def mix_plan(docs: DataFrame, **goals) -> DataFrame:
     """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` of every document.
 
-    ``taken`` adds up to each source's target, rounded to a word.  Documents
+    Documents are taken whole, so ``taken`` adds up to each source's target but
+    for half a document at most.  Documents
     without words take none.  Rows that repeat a ``doc_id`` are separate
     documents, except that the cut treats them alike.  Reruns agree, as the keys
     depend on ``doc_id`` alone.  Other columns are ignored.
@@ -119,18 +122,9 @@ def mix_plan(docs: DataFrame, **goals) -> DataFrame:
 
 
 def mixed(docs: DataFrame, **goals) -> DataFrame:
-    """The mix itself: ``docs`` once per pass that takes them, with ``mix_pass`` and ``mix_words``.
-
-    The document at a source's cut keeps its first ``mix_words`` words, joined by blanks.
-    """
-    text_words = F.array_remove(F.split("text", f"[{BLANKS}]+"), "")
-    rows = _with_cuts(docs.withColumn("_size", word_count(F.col("text"))), source_cuts(document_sizes(docs), **goals))
-    taken = rows.withColumn("_taken", _taken(F.col("_size"))).where("_taken > 0")
-    passes = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
-    repeated = taken.withColumn("mix_pass", F.explode(passes)).withColumn(
-        "mix_words", F.least("_size", F.col("_taken") - (F.col("mix_pass") - 1) * F.col("_size"))
-    )
-    whole = F.col("mix_words") == F.col("_size")
-    text = F.when(whole, F.col("text")).otherwise(F.array_join(F.slice(text_words, 1, F.col("mix_words").cast("int")), " "))
-    names = [c for c in docs.columns if c not in ("mix_pass", "mix_words")]
-    return repeated.withColumn("text", text).select(*names, "mix_pass", "mix_words")
+    """The mix itself: each of ``docs``, unchanged, once per pass that takes it, numbered by ``mix_pass``."""
+    # The documents travel as one column, so none of their names can clash with those of the plan.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    planned = _with_cuts(rows, source_cuts(document_sizes(docs), **goals)).withColumn("taken", _taken(F.col("size"))).where("taken > 0")
+    passes = F.explode(F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))).alias("mix_pass")
+    return planned.select("doc", passes).select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != "mix_pass"), "mix_pass")
