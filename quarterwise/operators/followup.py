@@ -21,6 +21,11 @@ def _first_day(year: Column, quarter: Column) -> Column:
     return F.make_date(year.cast("int"), F.substring(quarter, 2, 1).cast("int") * 3 - 2, F.lit(1))
 
 
+def window_closes(year: Column, quarter: Column, grace_days: int = periods.GRACE_DAYS) -> Column:
+    """Last day of the payment window of a quarter."""
+    return F.date_add(F.add_months(_first_day(year, quarter), 3), grace_days - 1)
+
+
 def with_employee() -> Column:
     """True for rows with an employee; reads the period too, so that no row's date goes unchecked."""
     return F.when(F.col("employee_code").isNull(), F.col("year") < 0).otherwise(F.col("year") >= 0)
@@ -119,7 +124,7 @@ def quarter_settlement(payslips: DataFrame, pay_codes: DataFrame, disbursements:
     both = owed.unionByName(paid, allowMissingColumns=True)
     reached = Window.partitionBy("employee_code").orderBy(F.desc("level"), F.col("year").asc_nulls_first(), "quarter")
     settled = both.withColumn("settled_on", F.min("day").over(reached.rowsBetween(Window.unboundedPreceding, 0)))
-    due = F.date_add(F.add_months(_first_day(F.col("year"), F.col("quarter")), 3), periods.GRACE_DAYS - 1)
+    due = window_closes(F.col("year"), F.col("quarter"))
     return settled.where("year is not null").select(
         *rc.KEY,
         money.round_money("level").alias("owed_to_date"),

@@ -427,3 +427,13 @@ UNION ALL SELECT 'quarter', NULL, year, quarter, {_TOTALS} FROM variance GROUP B
 UNION ALL SELECT 'year', NULL, year, NULL, {_TOTALS} FROM variance GROUP BY year
 UNION ALL SELECT 'overall', NULL, NULL, NULL, {_TOTALS} FROM variance HAVING count(*) > 0""",
 )
+
+UNPAID_QUARTERS_SQL = _with(
+    f"""{_QUARTERLY},
+closing AS (
+  SELECT *, CAST(make_date(CAST(year AS INTEGER), CAST(substr(quarter, 2) AS INTEGER) * 3 - 2, 28) + INTERVAL 3 MONTH AS DATE) AS closed_on
+  FROM filled WHERE total_super_payable > 0 AND total_disbursed <= 0
+)""",
+    f"""SELECT employee_code, year, quarter, closed_on, {_round2("total_super_payable")} AS total_super_payable
+FROM closing WHERE closed_on < (SELECT max(d) FROM payment_days)""",
+)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterwise.operators import reconcile as rc
 from quarterwise.sinks import storage
 from quarterwise.sources.tables import read_table
-from quarterwise.streaming import totals, uploads
+from quarterwise.streaming import alerts, totals, uploads
 
 
 def stream_location(spark: SparkSession, base_dir: str, name: str) -> str:
@@ -85,3 +85,16 @@ def workbook_uploads_stream(
         spark, stream_location(spark, base_dir, "workbooks"), table, quarantine or f"{table}_set_aside", checkpoint
     ).awaitTermination()
     return spark.table(table).select("path", *rc.REPORT_COLUMNS)
+
+
+def unpaid_quarter_alerts(
+    spark: SparkSession, base_dir: str, table: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Quarters with contribution owed, nothing paid and a closed payment window, raised while both streams arrive."""
+    table, checkpoint = _where(spark, "alerts", table, checkpoint)
+    base = base_dir.rstrip("/")
+    alerts.alert_unpaid_quarters(
+        spark, stream_location(spark, base, "payslips"), read_table(spark, f"{base}/pay_codes.parquet", "pay_codes"),
+        stream_location(spark, base, "disbursements"), table, checkpoint,
+    ).awaitTermination()
+    return spark.table(table).select(*rc.KEY, "closed_on", "total_super_payable")

@@ -11,6 +11,9 @@ rows, and keys stay unique because the merge groups by key.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +68,7 @@ def clear_partition(spark: SparkSession, table: str, **parts: str | int) -> None
     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {nothing} WHERE false")
 
 
-def _years(rows: DataFrame) -> set[int]:
+def years_of(rows: DataFrame) -> set[int]:
     """The years ``rows`` has; there is one value per year of payroll."""
     return {row["year"] for row in rows.select("year").distinct().collect()}
 
@@ -113,10 +116,10 @@ def upsert(
     ensure_checkpoint_dir(spark)
     totals = totals.withColumn("batch", F.lit(batch)).checkpoint()
     ledger, own = ledger_table(table), F.col("batch") == batch
-    before = _years(spark.table(ledger).where(own)) if spark.catalog.tableExists(ledger) else set()
-    left = before - _years(totals)
+    before = years_of(spark.table(ledger).where(own)) if spark.catalog.tableExists(ledger) else set()
+    left = before - years_of(totals)
     overwrite_partitions(totals, ledger, LEDGER_COLUMNS, ("batch", "year"))
-    touched = F.col("year").isin(sorted(before | _years(totals)))
+    touched = F.col("year").isin(sorted(before | years_of(totals)))
     stored = spark.table(ledger).where(touched & ~(own & F.col("year").isin(sorted(left))))
     merged = stored.groupBy(*rc.KEY).agg(
         F.sum("total_ote").cast(money.TOTAL_TYPE).alias("total_ote"),
@@ -125,7 +128,7 @@ def upsert(
     )
     overwrite_partitions(_rounded(merged), table, REPORT_TABLE_COLUMNS)
     # The batch's old totals go last: if the job stops before, the next run still finds the years they touch.
-    for year in sorted(left - _years(stored)):
+    for year in sorted(left - years_of(stored)):
         clear_partition(spark, table, year=year)
     for year in sorted(left):
         clear_partition(spark, ledger, batch=batch, year=year)
@@ -145,9 +148,8 @@ def replace_keys(updates: DataFrame, table: str, columns: list[str]) -> None:
     years = [r[0] for r in updates.select("year").distinct().collect()]
     if not years:
         return
-    kept = spark.table(table).where(F.col("year").isin(years)).join(
-        updates.select(*rc.KEY), rc.KEY, "left_anti"
-    )
+    stored, keys = spark.table(table).where(F.col("year").isin(years)), updates.select(*rc.KEY)
+    kept = stored.join(keys, reduce(and_, (stored[c].eqNullSafe(keys[c]) for c in rc.KEY)), "left_anti")
     merged = kept.select(*columns).unionByName(updates.select(*columns))
     ensure_checkpoint_dir(spark)
     overwrite_partitions(merged.checkpoint(eager=True), table, columns)
