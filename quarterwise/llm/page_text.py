@@ -1,9 +1,10 @@
 """The main text of web pages.
 
 A page is cut into flat text blocks.  Each block is described by its number of
-words and its link density, those of its neighbours, and whether an element
-around it marks an article or page furniture.  A decision tree, trained on the
-small labelled table below, says which blocks are article text.
+words and its link density, those of its neighbours, and two hints: whether an
+element around it is named as page furniture, and whether it is in an article.  A
+decision tree, trained on the small labelled table below, says which blocks are
+article text.  On pages that name nothing it has only words and links to go by.
 """
 
 from __future__ import annotations
@@ -30,10 +31,12 @@ INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr br".split()
 )
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog".split())
-#: How surely an element holds the article; blocks outside the surest one of a page are furniture.
+#: How surely an element holds the article.
 ARTICLE_TAGS = {"main": 1, "article": 2}
+#: Headings carry anchors in their names, not roles.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: How legal lines begin that stand outside any such element.
-LEGAL_LINE = re.compile(r"©|\(c\)|copyright\b", re.IGNORECASE)
+LEGAL_LINE = re.compile(r"©|\(c\)|copyright\s*(?:©|\(c\)|\d{4})", re.IGNORECASE)
 #: Words in a class, id or role that mark page furniture.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments complementary "
@@ -41,8 +44,12 @@ FURNITURE_WORDS = frozenset(
     "newsletter notice notification pager pagination popup promo recommended related reply respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-#: A class such as has-sidebar describes the page, not the element.
-ABOUT_THE_PAGE = frozenset(["has", "no", "with", "without"])
+#: Words that may stand beside one of them; any other gives the name another meaning, as in related-work or has-sidebar.
+NEUTRAL_WORDS = frozenset(
+    "area bar block bottom box center column container content desktop fixed first form global group header inner item items "
+    "js last left link links list lower main mobile module outer panel primary right row secondary section site small sticky "
+    "text top upper wrap wrapper".split()
+)
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "furniture", "article")
 #: Blocks labelled by hand: the features above, links being a share of the words, and 1 for article text.
@@ -101,6 +108,15 @@ LABELLED_BLOCKS = (
     (6, 0.00, 1, 1.0, 4, 0.8, 0, 0, 0),
     (12, 0.60, 5, 0.9, 3, 1.0, 0, 0, 0),
     (5, 0.20, 2, 0.0, 3, 0.5, 0, 0, 0),
+    # the same right after the text
+    (2, 1.00, 64, 0.0, 2, 1.0, 0, 0, 0),
+    (1, 1.00, 12, 0.0, 1, 1.0, 0, 0, 0),
+    (3, 1.00, 47, 0.0, 0, 0.0, 0, 0, 0),
+    (7, 0.85, 90, 0.1, 5, 1.0, 0, 0, 0),
+    (4, 0.50, 38, 0.0, 0, 0.0, 0, 0, 0),
+    # and right before it
+    (1, 1.00, 0, 0.0, 64, 0.0, 0, 0, 0),
+    (3, 1.00, 2, 1.0, 7, 0.0, 0, 0, 0),
 )
 
 
@@ -123,6 +139,10 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray):
 @lru_cache(maxsize=1)
 def block_tree():
     table = np.array(LABELLED_BLOCKS, float)
+    # Long comments and notices read like the article: in page furniture, no such block is part of it.
+    named = table.copy()
+    named[:, FEATURES.index("furniture")], named[:, -1] = 1, 0
+    table = np.concatenate([table, named])
     return grow_tree(table[:, :-1], table[:, -1])
 
 
@@ -133,6 +153,15 @@ def is_article(block: tuple, tree) -> bool:
     return tree
 
 
+def names_furniture(names: str) -> bool:
+    """Whether one of the blank-separated ``names`` of an element means page furniture."""
+    for name in names.split():
+        words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower()))
+        if words & FURNITURE_WORDS and words <= FURNITURE_WORDS | NEUTRAL_WORDS:
+            return True
+    return False
+
+
 class _Blocks(HTMLParser):
     """Collects (text, words, linked words, furniture, article) for each block of a page."""
 
@@ -141,15 +170,15 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple[str, int, int, bool, int]] = []
         self.pieces: list[str] = []
         self.linked = 0
-        # What holds inside each open element: silent, furniture, article, link.
-        self.open: list[tuple[str, tuple[bool, bool, int, bool]]] = []
+        # What holds inside each open element: silent, furniture (1 by its name, 2 by its tag), article, link.
+        self.open: list[tuple[str, tuple[bool, int, int, bool]]] = []
         self.count: Counter[str] = Counter()
-        self.inside = (False, False, 0, False)
+        self.inside = (False, 0, 0, False)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append((text, text.count(" ") + 1, self.linked, self.inside[1], self.inside[2]))
+            self.blocks.append((text, text.count(" ") + 1, self.linked, self.inside[1] > 0, self.inside[2]))
         self.pieces, self.linked = [], 0
 
     def leave(self, tag: str) -> None:
@@ -157,7 +186,7 @@ class _Blocks(HTMLParser):
         while self.count[tag]:
             name, _ = self.open.pop()
             self.count[name] -= 1
-            self.inside = self.open[-1][1] if self.open else (False, False, 0, False)
+            self.inside = self.open[-1][1] if self.open else (False, 0, 0, False)
             if name == tag:
                 return
 
@@ -173,12 +202,13 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         silent, furniture, article, link = self.inside
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        words = set(re.findall("[a-z]+", names)) if names and tag not in ("html", "body", "main", "article") else set()
-        marked = bool(words & FURNITURE_WORDS) and not words & ABOUT_THE_PAGE
-        furniture = (
-            furniture or tag in FURNITURE_TAGS or marked or tag == "header" and not article or any(k == "hidden" for k, _ in attrs)
-        )
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        marked = bool(names) and tag not in HEADINGS and tag not in ("html", "body", *ARTICLE_TAGS) and names_furniture(names)
+        if tag in ARTICLE_TAGS and furniture == 1:
+            furniture = 0  # whatever the element around an article is called
+        if tag in FURNITURE_TAGS or tag == "header" and not article or any(k == "hidden" for k, _ in attrs):
+            furniture = 2
+        furniture = max(furniture, marked)
         if marked and tag in INLINE:
             self.end_block()
         self.inside = silent or tag in SILENT, furniture, max(article, ARTICLE_TAGS.get(tag, 0)), link or tag == "a"
@@ -215,11 +245,16 @@ def main_text(html: str) -> str:
     parser.end_block()
     tree, blocks = block_tree(), parser.blocks
     sizes = [(0, 0.0), *((words, min(linked / words, 1.0)) for _, words, linked, _, _ in blocks), (0, 0.0)]
-    surest = max((article for *_, furniture, article in blocks if not furniture), default=0)
+    # What is around the articles of a page counts as outside, unless it holds more text than they do.
+    held = Counter()
+    for _, words, linked, furniture, article in blocks:
+        held[article] += 0 if furniture else max(words - linked, 0)
+    least = 2 if held[2] and held[2] >= held[1] else 1
     kept = []
     for i, (text, _, _, furniture, article) in enumerate(blocks, 1):
-        furniture = furniture or article < surest or not article and bool(LEGAL_LINE.match(text))
-        if is_article((*sizes[i], *sizes[i - 1], *sizes[i + 1], furniture, article > 0), tree):
+        article = article >= least
+        furniture = furniture or not article and (held[1] + held[2] > held[0] or bool(LEGAL_LINE.match(text)))
+        if is_article((*sizes[i], *sizes[i - 1], *sizes[i + 1], furniture, article), tree):
             kept.append(text)
     return "\n".join(kept)
 
