@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterwise.llm.charlm import CharModels, build_models, count_ngrams
+from quarterwise.llm.charlm import LETTERS, CharModels, build_models, count_ngrams
 
 UNDETERMINED = "und"
 #: Rejection: allowed excess cost in standard deviations of one symbol, for long texts and for chance in short ones.
@@ -27,10 +27,11 @@ SURE_AFTER = 100
 def learn_languages(docs: DataFrame, order: int = 3) -> CharModels:
     """Models from every row of ``docs`` with a text and a ``lang``; none if there are no such rows.
 
-    What reaches the Spark driver is at most 64**order counts per language.
+    The models grow with the different n-grams of the texts, not with the texts:
+    one count of each per language reaches the Spark driver.
     """
-    counts = count_ngrams(docs.select(F.col("lang").alias("label"), "text"), order)
-    return build_models(counts.toPandas(), order)
+    counts = count_ngrams(docs.select(F.col("lang").alias("label"), "text"), order, LETTERS)
+    return build_models(counts.toPandas(), order, LETTERS)
 
 
 def language_of(models: CharModels) -> Callable[[Column], Column]:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterwise.llm.charlm import BITS, SYMBOLS, build_models, count_ngrams, symbol_table
+from quarterwise.llm.charlm import FOLDED, build_models, count_ngrams, symbol_table
 
 #: What a character may stand for besides itself.
 STANDS_FOR = {
@@ -63,7 +63,7 @@ class Decoder:
                 steps = []
                 for letter, cost in options:
                     s = int(symbols[ord(letter)])
-                    steps.append(((b, s, letter), score + cost + float(table[(a << 2 * BITS) | (b << BITS) | s]), (text, letter)))
+                    steps.append(((b, s, letter), score + cost + float(table[(a << 2 * FOLDED.bits) | (b << FOLDED.bits) | s]), (text, letter)))
                     if letter == last:
                         steps.append(((a, b, last), score + cost + REPEATED, text))
                 if options[0][0] == " ":
@@ -72,7 +72,7 @@ class Decoder:
                     if state not in grown or total > grown[state][0]:
                         grown[state] = total, out
             beam = dict(sorted(grown.items(), key=lambda item: -item[1][0])[:BEAM])
-        ended = [(score + float(table[(a << 2 * BITS) | (b << BITS)]), text) for (a, b, _), (score, text) in beam.items()]
+        ended = [(score + float(table[(a << 2 * FOLDED.bits) | (b << FOLDED.bits)]), text) for (a, b, _), (score, text) in beam.items()]
         best = sorted(ended, key=lambda end: -end[0])[:READINGS]
         return list(dict.fromkeys(_spelled(text) for _, text in best))
 
@@ -152,7 +152,7 @@ class ToxicWords:
 def corpus_decoder(docs: DataFrame) -> Decoder:
     """A decoder under the character model of all texts of ``docs``."""
     models = build_models(count_ngrams(docs.select(F.lit("").alias("label"), "text")).toPandas())
-    every = np.arange(SYMBOLS**3)
+    every = np.arange(FOLDED.symbols**3)
     return Decoder(models.log_probs(every)[:, 0] if models.labels else np.zeros(len(every), np.float32))
 
 
