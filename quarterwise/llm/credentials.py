@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,8 @@ PLAIN_WORD = "[A-Za-z]?[a-z]{2,}"
 #: How much likelier a stretch must be as a random string, as a natural logarithm.
 MIN_LOG_RATIO = 12.0
 SAMPLES = 3000
+#: Matches handled together.
+SLICE = 256
 #: Parts of the ordinary identifiers: words of code, of addresses and of running text.
 COMMON_PARTS = (
     "get set is has new old add remove update delete create build parse read write open close start stop run test check "
@@ -56,8 +59,16 @@ COMMON_PARTS = (
     "error message warning default config option setting version release main master branch commit change history report "
     "summary section chapter title header content article author editor publisher journal review science research "
     "university department government international information communication organization development environment "
-    "understanding responsibility characteristic the and for with that this from have not are was will which their about"
+    "understanding responsibility characteristic the and for with that this from have not are was will which their about "
+    "versicherung gesellschaft kraftfahrzeug haftpflicht schifffahrt kapitaen donau ueberwachung rindfleisch arbeitsunfaehigkeit "
+    "bescheinigung verzekeringen maatschappij waardevaststelling aansprakelijkheid tentoonstelling najniebezpieczniejszych "
+    "przedsiebiorstwo przeciwdeszczowy odpornosciowy konstantynopol czykowianeczka szczegolnych gouvernement constitutionnellement "
+    "aujourdhui quelquechose constitucional desarrollo trabajadores przyjazn wszystkich zwyczajny ksztalcenie"
 ).split()
+#: Runs in the order of the alphabet or of counting.
+IN_ORDER = "abcdefghijklmnopqrstuvwxyz0123456789"
+#: Identifiers that are random by design but no secret.
+UUID = r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])"
 
 
 def labelled_samples(spark: SparkSession) -> DataFrame:
@@ -73,6 +84,9 @@ def labelled_samples(spark: SparkSession) -> DataFrame:
         F.concat_ws("_", *pick), F.concat_ws("-", *pick), F.concat(*pick), F.concat(pick[0], *capital[1:]),
         F.concat(*capital), F.concat_ws("/", *pick), F.upper(F.concat_ws("_", *pick)),
         F.concat_ws("-", *pick[:3], (F.col("id") % 2050).cast("string")),
+        # lists of short codes
+        F.upper(F.concat_ws("-", *(F.substring(part, F.lit(1) + F.pmod(F.hash("id"), F.lit(3)), F.lit(4)) for part in pick))),
+        F.lit(IN_ORDER + IN_ORDER.upper() + IN_ORDER[-10:]),
         # drawn lines and padding: one character over and over
         F.repeat(F.substring(F.lit(KEY_CHARS), F.pmod(F.hash("id"), F.lit(len(KEY_CHARS))) + 1, F.lit(1)), F.lit(40)),
     ]
@@ -100,25 +114,43 @@ def log_ratios(samples: DataFrame) -> list[float]:
     return [log_p(True, a, b) - log_p(False, a, b) for a in KEY_CHARS for b in KEY_CHARS]
 
 
+def _slices(rows: Column) -> Column:
+    """``rows`` in arrays of a few hundred, so that what is built up per slice stays short in long texts."""
+    last = F.ceil(F.size(rows) / SLICE).cast("int") - 1
+    return F.when(F.size(rows) > 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(rows, i * SLICE + 1, F.lit(SLICE)))).otherwise(
+        F.slice(F.array(rows), 1, 0)
+    )
+
+
 def _spans(text: Column, rank: int, pattern: Pattern) -> Column:
     """``start``, ``rank`` and ``end`` (in characters, end exclusive) and ``found`` text of the matches that count."""
     regex, kind = F.lit(pattern.regex), "array<struct<start:int,rank:int,end:int,found:string>>"
     matches, gaps = F.regexp_extract_all(text, regex, F.lit(0)), F.split(text, pattern.regex)
     judged = F.regexp_extract_all(text, regex, F.lit(pattern.group)) if pattern.group else matches
     rows = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), judged.alias("judged"))
-    seen = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
+
+    def size(row: Column) -> Column:
+        return F.char_length(row["gap"]) + F.coalesce(F.char_length(row["match"]), F.lit(0))
 
     def add(seen: Column, row: Column) -> Column:
         start = seen["at"] + F.char_length(row["gap"])
-        end = start + F.coalesce(F.char_length(row["match"]), F.lit(0))
+        end = seen["at"] + size(row)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), row["match"].alias("found"))
         counts = F.char_length(row["judged"]) >= pattern.min_chars
         return F.struct(
             end.alias("at"), F.when(counts, F.array_append(seen["spans"], span)).otherwise(seen["spans"]).alias("spans")
         )
 
-    spans = F.aggregate(rows, seen, add, lambda seen: seen["spans"])
-    return F.when(text.rlike(pattern.regex), spans).otherwise(F.array().cast(kind))
+    def within(part: Column, at: Column) -> Column:
+        return F.aggregate(part, F.struct(at.alias("at"), F.array().cast(kind).alias("spans")), add, lambda seen: seen["spans"])
+
+    def placed(parts: Column) -> Column:
+        """The spans of each slice, from where it starts in the text."""
+        sizes = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda total, row: total + size(row)))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda seen, n: F.array_append(seen, F.element_at(seen, -1) + n))
+        return let(starts, lambda at: F.flatten(F.transform(parts, lambda part, i: within(part, F.get(at, i)))))
+
+    return F.when(text.rlike(pattern.regex), let(let(rows, _slices), placed)).otherwise(F.array().cast(kind))
 
 
 def _random_stretches(run: Column, ratios: Column) -> Column:
@@ -187,8 +219,16 @@ def secret_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
     table = F.array(*map(F.lit, ratios))
 
     def judged(base: Column) -> Column:
-        def new(run: Column) -> Column:
-            return ~F.exists(base, lambda b: (b["start"] < run["end"]) & (run["start"] < b["end"]))
+        def not_in(parts: Column) -> Callable[[Column], Column]:
+            """Whether a span touches none of those in ``parts``, of which most are passed over by their range."""
+            def touches(run: Column, other: Column) -> Column:
+                return (other["start"] < run["end"]) & (run["start"] < other["end"])
+
+            return lambda run: ~F.exists(parts, lambda part: touches(run, part) & F.exists(part["spans"], lambda b: touches(run, b)))
+
+        ranges = F.transform(_slices(base), lambda part: F.struct(
+            part[0]["start"].alias("start"), F.array_max(F.transform(part, lambda b: b["end"])).alias("end"), part.alias("spans")
+        ))
 
         def stretches(run: Column) -> Column:
             def placed(part: Column) -> Column:
@@ -199,8 +239,9 @@ def secret_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
 
             return F.transform(_random_stretches(run["found"], table), placed)
 
-        runs = _spans(F.col("text"), len(PATTERNS), LONG_RUN)
-        added = F.filter(F.flatten(F.transform(runs, stretches)), new)
+        runs = _spans(F.regexp_replace("text", UUID, " " * 36), len(PATTERNS), LONG_RUN)
+        found = F.flatten(F.transform(runs, stretches))
+        added = let(ranges, lambda parts: F.filter(found, not_in(parts)))
         return F.struct(base.alias("base"), F.array_sort(F.concat(base, added)).alias("spans"))
 
     base = F.array_sort(F.concat(*[_spans(F.col("text"), rank, pattern) for rank, pattern in enumerate(PATTERNS)]))

@@ -32,7 +32,9 @@ SWAPPED, REPEATED, SPACED = -1.0, -0.2, -0.2
 BEAM, READINGS = 24, 6
 PUNCTUATION = ".,;:?\"'()[]{}<>*#%&=/\\~^`-_"
 LETTER = r"[^\W\d_]"
-DISGUISED = re.compile(rf"{LETTER}.*[0-9@$!|+].*{LETTER}|^[0-9@$!|+]+{LETTER}|({LETTER})\1\1", re.DOTALL)
+SIGN = re.compile(r"[0-9@$!|+]")
+#: A word that begins with signs, or a letter three times in a row.
+BEGINS_OR_REPEATS = re.compile(rf"^[0-9@$!|+]+{LETTER}|({LETTER})\1\1")
 #: Single characters with one separator between them; punctuation may stand around the whole, but no letter or apostrophe after one.
 SPACED_OUT = re.compile(r"(?<![^\W_])(?<![^\W_]['\u2019])(?:[^\W_]|[@$!|+])(?:[ .*_-](?:[^\W_]|[@$!|+])){3,}(?![^\W_])")
 WORDS = re.compile(rf"{LETTER}+")
@@ -40,7 +42,7 @@ WORDS = re.compile(rf"{LETTER}+")
 #: Labelled documents the word weights are learned from, at most; chosen by a hash of the id.
 MAX_LABELLED = 50_000
 #: Toxic documents a word must occur in, and its least log odds, to count at all.
-MIN_TOXIC, MIN_LOG_ODDS, MAX_WORDS = 3, 1.5, 100_000
+MIN_TOXIC, MIN_LOG_ODDS = 3, 1.5
 PREFIX_CHARS = 5
 CACHED_TOKENS = 500_000
 
@@ -90,10 +92,19 @@ def bare(token: str) -> str:
     return token.strip(PUNCTUATION).rstrip(PUNCTUATION + "!|+$@")
 
 
+def is_disguised(token: str) -> bool:
+    """Whether a sign stands between two letters of ``token``, or it begins with signs, or a letter is stretched."""
+    first = WORDS.search(token)
+    if not first:
+        return False
+    last = next((at for at in range(len(token) - 1, -1, -1) if token[at].isalpha()), 0)
+    return bool(SIGN.search(token, first.start(), last) or BEGINS_OR_REPEATS.search(token))
+
+
 def readings_of(token: str, decoder: Decoder) -> list[list[str]]:
     """The words of a lower-case token; of a disguised one, those of each of its likeliest readings, best first."""
     token = bare(token)
-    if DISGUISED.search(token) or SPACED_OUT.search(token):
+    if is_disguised(token) or SPACED_OUT.search(token):
         return [text.split() for text in decoder.readings(token)]
     return [WORDS.findall(token)]
 
@@ -195,7 +206,8 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, decoder: Decoder) -> T
     least, most = F.col("toxic") - F.sqrt("toxic"), F.col("clean") + F.sqrt("clean") + 0.5
     odds = F.ln(least / most) - float(prior)
     strong = sums.where(F.col("toxic") >= MIN_TOXIC).select("word", odds.alias("weight")).where(F.col("weight") >= MIN_LOG_ODDS)
-    best = strong.orderBy(F.desc("weight"), "word").limit(MAX_WORDS).toPandas()
+    # At most the words of the labelled documents used.
+    best = strong.toPandas()
     model = ToxicWords(decoder, dict(zip(best["word"], best["weight"])), offset=float(prior))
     return _calibrated(model, chosen)
 
