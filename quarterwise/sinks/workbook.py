@@ -12,6 +12,7 @@ task replaces its file rather than adding another.
 from __future__ import annotations
 
 import itertools
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -31,9 +32,17 @@ MONEY_COLUMNS = {"total_ote", "total_super_payable", "total_disbursed", "varianc
 WRITTEN_SCHEMA = "file string, rows bigint"
 
 
+def file_system_uri(folder: str) -> str:
+    """``folder`` as the tasks' file system names it; Hadoop's names for S3 differ.
+
+    Tasks take their S3 credentials from the environment or the machine's role.
+    """
+    return re.sub("^s3[an]://", "s3://", folder)
+
+
 def _writer(folder: str, columns: list[str]):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = pafs.FileSystem.from_uri(folder)
+        fs, base = pafs.FileSystem.from_uri(file_system_uri(folder))
         fs.create_dir(base, recursive=True)
 
         def rows():

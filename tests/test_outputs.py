@@ -149,6 +149,12 @@ def test_a_corrected_batch_moves_its_totals_to_another_year(spark):
         assert stored() == [(2021, 100), (2023, 100)]
 
 
+def test_workbook_folders_on_s3_are_named_for_the_writer():
+    name = workbook_sink.file_system_uri
+    assert name("s3a://bucket/reports") == name("s3n://bucket/reports") == "s3://bucket/reports"
+    assert name("hdfs://host/s3a://x") == "hdfs://host/s3a://x"
+
+
 def test_report_table_by_year(spark, small_dir, small_report):
     back = jobs.report_table_by_year(spark, small_dir)
     assert_same_rows(rows_of(back), small_report)
