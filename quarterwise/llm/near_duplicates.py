@@ -6,7 +6,9 @@ differ in at most three bits, some byte starts a chain in which the first
 and at most one in five.  So the pair agrees on those two bytes and on one half
 of the next three, which gives 16 lookup keys of 28 bits per fingerprint.
 Fingerprints that share a key then pass the whole chain test and only after it
-the full count of differing bits.
+the full count of differing bits.  The other 36 bits of a pair also differ in at
+most three, so it agrees on one quarter of them: by these quarters, a key with
+very many fingerprints is split over tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ BYTES = 8
 #: Differing bits a chain of 1 to 8 bytes may have.
 CHAIN_BUDGETS = [k * MAX_BITS // BYTES for k in range(1, BYTES + 1)]
 HASHES_AT_ONCE = 1 << 16
+#: Fingerprints a lookup key may have before it is split.
+KEY_ROWS = 100_000
 
 
 def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -76,6 +80,27 @@ def chain_keys(value: Column) -> Column:
     return F.array(*keys)
 
 
+def split_keys(key: Column, value: Column) -> Column:
+    """The four finer keys of a fingerprint under one of its lookup keys, apart from all keys of :func:`chain_keys`."""
+    start, half = F.shiftright(key, 29), F.shiftright(key, 28).bitwiseAND(F.lit(1))
+    turned = F.call_function("shiftleft", value, (8 * start).cast("int")).bitwiseOR(
+        F.call_function("shiftrightunsigned", value, (64 - 8 * start).cast("int"))
+    )
+    other_half = F.call_function("shiftrightunsigned", turned, (24 + 12 * half).cast("int")).bitwiseAND(F.lit(0xFFF))
+    rest = F.shiftleft(other_half, 24) + turned.bitwiseAND(F.lit(0xFFFFFF))
+    quarters = [F.shiftright(rest, 9 * i).bitwiseAND(F.lit(0x1FF)) + F.lit(i << 9) for i in range(4)]
+    return F.array(*(F.lit(1 << 44) + F.shiftleft(key, 11) + quarter for quarter in quarters))
+
+
+def _spread(keyed: DataFrame) -> DataFrame:
+    """``keyed`` with the finer keys in place of every key that more than ``KEY_ROWS`` fingerprints share."""
+    crowded = stored(keyed.groupBy("key").count().where(F.col("count") > KEY_ROWS).select(F.col("key").alias("crowded")))
+    finer = F.when(F.col("crowded").isNull(), F.array("key")).otherwise(split_keys(F.col("key"), F.col("fingerprint")))
+    return keyed.join(crowded, F.col("key") == F.col("crowded"), "left").select(
+        F.explode(finer).alias("key"), "fingerprint", "first_id"
+    )
+
+
 def within_reach(one: np.uint64, others: np.ndarray) -> np.ndarray:
     """Which of ``others`` pass the chain test and then differ from ``one`` in at most three bits."""
     differing = np.bitwise_xor(others, one)
@@ -147,7 +172,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     keyed = nodes.where("first_id is not null").select(
         F.explode(chain_keys(F.col("fingerprint"))).alias("key"), "fingerprint", "first_id"
     )
-    links = keyed.repartition("key").sortWithinPartitions("key").mapInPandas(_links_of_keys, "a long, b long")
+    links = _spread(keyed).repartition("key").sortWithinPartitions("key").mapInPandas(_links_of_keys, "a long, b long")
     groups = connected_components(links)
     grouped = nodes.join(groups, F.col("first_id") == F.col("node"), "left").select(
         F.col("fingerprint").alias("value"), F.coalesce("component", "first_id").alias("component_id")

@@ -94,8 +94,9 @@ def _probe(probes: pd.DataFrame, shards: pd.DataFrame) -> pd.DataFrame:
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
     """``doc_id`` and ``digests``, the hashes of the lines it loses, for the documents that lose some.
 
-    A line that most documents share meets one shard, so a shard is copied to as
-    many tasks as its probes need and the documents spread over the copies.
+    A line that most documents share sends all of them to one shard, so each shard
+    is copied to as many tasks as its own probes need and the documents spread
+    over the copies.
     """
     keys = stored(_distinct_keys(docs, min_chars))
     shared = stored(
@@ -104,11 +105,15 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int =
         .where(F.col("n_docs") >= min_docs)
     )
     n_shards = ceil(shared.count() / SHARD_KEYS) or 1
-    n_copies = ceil(keys.count() / (n_shards * TASK_PROBES)) or 1
     shard = F.pmod(F.xxhash64("key"), F.lit(n_shards)).alias("shard")
+    # One row per shard, so one for every SHARD_KEYS shared lines.
+    sizes = stored(keys.groupBy(shard).agg(F.ceil(F.count("*") / TASK_PROBES).alias("n_copies")))
     shards = shared.select(shard, "*").groupBy("shard").applyInPandas(_build_shard, "shard long, arrays binary")
-    copies = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)).cast("array<long>")))
-    probes = keys.select(shard, F.pmod(F.xxhash64("doc_id"), F.lit(n_copies)).alias("copy"), "*")
+    copies = shards.join(F.broadcast(sizes), "shard").select(
+        "shard", "arrays", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_copies") - 1)).alias("copy")
+    )
+    copy = F.pmod(F.xxhash64("doc_id"), F.col("n_copies")).alias("copy")
+    probes = keys.select(shard, "*").join(F.broadcast(sizes), "shard").select("shard", copy, "doc_id", "key", "mark")
     found = (
         probes.groupBy("shard", "copy")
         .cogroup(copies.groupBy("shard", "copy"))
