@@ -11,13 +11,19 @@ partial row per task, not one task's worth of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwise.functions import money, periods
 from quarterwise.operators.reconcile import OTE, earned_lines, ote_multiplicity
+from quarterwise.sinks.tables import ensure_checkpoint_dir
 from quarterwise.sources.tables import TREATMENT_COLUMN, require_columns
 
+#: How many times the usual amount of its code makes a line unusual.
+UNUSUAL_TIMES = 10
+#: Usual amounts of up to this many bytes are sent to every task; more are joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
+
 
 def unknown_pay_code_lines(payslips: DataFrame, pay_codes: DataFrame) -> DataFrame:
     """Per code, the payslip lines whose code matches no mapping at all.
@@ -125,6 +131,50 @@ def treatment_breakdown(
     ).select(treatment, "lines", "total_amount", "counts_as_ote")
 
 
+def usual_amounts(payslips: DataFrame) -> DataFrame:
+    """The exact median of the absolute amounts per ``code``, without null and 0 amounts.
+
+    Equal amounts are counted first and the counts dealt out in order of code and
+    amount, so a code may have any share of all lines.  Sums of the counts before
+    each range then tell which amounts are in the middle.
+    """
+    ensure_checkpoint_dir(payslips.sparkSession)
+    sizes = payslips.where("code is not null and amount <> 0").groupBy("code", F.abs("amount").alias("size"))
+    counts = sizes.agg(F.count(F.lit(1)).alias("lines")).repartitionByRange("code", "size")
+    dealt = counts.withColumn("part", F.spark_partition_id()).checkpoint()
+    of_code = Window.partitionBy("code")
+    parts = dealt.groupBy("code", "part").agg(F.sum("lines").alias("held")).select(
+        "code", "part", F.sum("held").over(of_code).alias("total"),
+        (F.sum("held").over(of_code.orderBy("part")) - F.col("held")).alias("before"), "held",
+    )
+    # The middle places are the same one twice if the number of lines is odd.
+    low, high = F.expr("(total + 1) div 2"), F.expr("total div 2 + 1")
+    middle = parts.where((F.col("before") < high) & (F.col("before") + F.col("held") >= low))
+    inside = Window.partitionBy("code", "part").orderBy("size")
+    placed = dealt.join(middle, ["code", "part"]).withColumn("last", F.col("before") + F.sum("lines").over(inside))
+    found = placed.where((F.col("last") >= low) & (F.col("last") - F.col("lines") < high))
+    half = (F.min("size") + F.max("size")) * F.lit("0.5").cast("decimal(1,1)")
+    return found.groupBy("code").agg(half.cast("decimal(38,5)").alias("usual_amount"))
+
+
+def unusual_amounts(
+    payslips: DataFrame, pay_codes: DataFrame, times: int = UNUSUAL_TIMES, treatment: str = TREATMENT_COLUMN
+) -> DataFrame:
+    """Payslip lines of more than ``times`` the usual amount of their code, and whether they count as OTE.
+
+    Amounts are compared without their sign.  Usual amounts are stored and
+    measured first, so that lines are shuffled only if there are very many codes.
+    """
+    require_columns(payslips, "payslips", ("code", "amount"))
+    ote = ote_multiplicity(pay_codes, treatment).select(F.col("pay_code").alias("code"), F.lit(True).alias("ote"))
+    usual = usual_amounts(payslips).join(ote, "code", "left").checkpoint()
+    held = usual.agg(F.sum(F.octet_length("code") + 64)).first()[0] or 0
+    usual = F.broadcast(usual) if held <= BROADCAST_BYTES else usual
+    far = F.abs("amount") > F.col("usual_amount") * times
+    lines = payslips.join(usual, "code").where(far)
+    return lines.select(*(payslips[c] for c in payslips.columns), "usual_amount", F.coalesce("ote", F.lit(False)).alias("ote"))
+
+
 def invalid_dates(
     payslips: DataFrame, pay_codes: DataFrame, disbursements: DataFrame,
     treatment: str = TREATMENT_COLUMN,

@@ -1,4 +1,4 @@
-"""Payments one by one: which quarter each of them settled, and which were probably made twice.
+"""Payments one by one: which quarter each of them settled, what came late, and which were probably made twice.
 
 An employee may have any share of all payments, so nothing here orders one
 employee's payments in one task.  Running totals are taken within ranges of
@@ -8,15 +8,20 @@ week by week.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwise.functions import money, periods
 from quarterwise.operators import reconcile as rc
-from quarterwise.operators.followup import with_employee
+from quarterwise.operators.followup import window_closes, with_employee
 from quarterwise.sinks.tables import ensure_checkpoint_dir
 
 DOUBLE_PAYMENT_DAYS = 7
+#: Simple interest a year on contributions that come late.
+INTEREST_RATE = Decimal("0.10")
+DAYS_A_YEAR = 365
 ALLOCATION_COLUMNS = ["employee_code", "year", "quarter", "payment_made", "sgc_amount", "payment_ref", "allocated"]
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, 0)
@@ -100,6 +105,35 @@ def payment_allocation(payslips: DataFrame, pay_codes: DataFrame, disbursements:
     return allocated.select(*ALLOCATION_COLUMNS).unionByName(open_parts.where("allocated > 0"), allowMissingColumns=True)
 
 
+def late_payment_interest(
+    payslips: DataFrame, pay_codes: DataFrame, disbursements: DataFrame, rate: Decimal | str | float = INTEREST_RATE
+) -> DataFrame:
+    """Simple interest per employee and quarter on every part paid after its window closed or still owed.
+
+    What is still owed bears interest up to the latest day of any payment, so
+    without payments there is none.  Amount times days is summed exactly; only
+    the sum is multiplied by the rate, divided and rounded.
+    """
+    parts = payment_allocation(payslips, pay_codes, disbursements).where("year is not null")
+    latest = disbursements.agg(F.max(periods.payment_day("payment_made"))).scalar()
+    settled = F.coalesce(periods.payment_day("payment_made"), latest)
+    late = parts.withColumn("days", F.date_diff(settled, window_closes(F.col("year"), F.col("quarter")))).where("days > 0")
+    owed = F.when(F.col("payment_made").isNull(), F.col("allocated"))
+    operand = f"decimal({money.DIFF_WHOLE_DIGITS + 8},8)"
+    sums = late.groupBy(*rc.KEY).agg(
+        F.sum("allocated").alias("late_amount"),
+        money.sum_or_zero(owed).alias("still_owed"),
+        F.sum(F.col("allocated").cast(operand) * F.col("days").cast("decimal(7,0)")).alias("amount_days"),
+    )
+    # Twelve places before the division leave sixteen after it: enough to tell any sum from half a cent.
+    yearly = (F.col("amount_days").cast(operand) * money.rate_literal(rate)).cast(f"decimal({money.DIFF_WHOLE_DIGITS + 12},12)")
+    interest = yearly / F.lit(DAYS_A_YEAR).cast("decimal(3,0)")
+    return sums.select(
+        *rc.KEY, money.round_money("late_amount").alias("late_amount"), money.round_money("still_owed").alias("still_owed"),
+        money.round_money(interest).alias("interest"),
+    )
+
+
 def probable_double_payments(disbursements: DataFrame, days: int = DOUBLE_PAYMENT_DAYS) -> DataFrame:
     """Payments with an earlier one of the same employee and amount at most ``days`` days before, under another reference.
 

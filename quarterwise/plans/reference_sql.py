@@ -378,6 +378,40 @@ FROM (
 ) WHERE allocated > 0""",
 )
 
+# Interest at 10% a year; a part is due on the 28th of the month after its quarter.
+LATE_PAYMENT_INTEREST_SQL = f"""WITH parts AS (
+  SELECT *, make_date(year + CASE quarter WHEN 'Q4' THEN 1 ELSE 0 END,
+                      CASE quarter WHEN 'Q1' THEN 4 WHEN 'Q2' THEN 7 WHEN 'Q3' THEN 10 ELSE 1 END, 28) AS due,
+         CAST(substr(coalesce(payment_made, (SELECT max(payment_made) FROM disbursements)), 1, 10) AS DATE) AS settled
+  FROM ({PAYMENT_ALLOCATION_SQL}) WHERE year IS NOT NULL
+),
+sums AS (
+  SELECT employee_code, year, quarter, sum(allocated) AS late_amount,
+         coalesce(sum(allocated) FILTER (payment_made IS NULL), 0) AS still_owed,
+         -- in units of a hundred-millionth, at a tenth a year
+         sum(CAST(allocated * 100000000 AS HUGEINT) * (settled - due)) AS units
+  FROM parts WHERE settled > due GROUP BY ALL
+),
+cents AS (SELECT *, CAST(units // 3650000000 AS HUGEINT) AS whole, CAST(units % 3650000000 AS HUGEINT) AS rest FROM sums)
+SELECT employee_code, year, quarter,
+       CAST(round_even(late_amount, 2) AS DECIMAL(38,2)) AS late_amount,
+       CAST(round_even(still_owed, 2) AS DECIMAL(38,2)) AS still_owed,
+       CAST((whole + CASE WHEN 2 * rest > 3650000000 OR (2 * rest = 3650000000 AND whole % 2 = 1) THEN 1 ELSE 0 END)
+            AS DECIMAL(36,0)) * 0.01 AS interest
+FROM cents"""
+
+UNUSUAL_AMOUNTS_SQL = """WITH placed AS (
+  SELECT code, abs(amount) AS size, row_number() OVER (PARTITION BY code ORDER BY abs(amount)) AS place,
+         count(*) OVER (PARTITION BY code) AS lines
+  FROM payslips WHERE code IS NOT NULL AND amount <> 0
+),
+usual AS (
+  SELECT code, CAST((min(size) + max(size)) * 0.5 AS DECIMAL(38,5)) AS usual_amount
+  FROM placed WHERE place IN ((lines + 1) // 2, lines // 2 + 1) GROUP BY code
+)
+SELECT p.*, usual_amount, p.code IN (SELECT pay_code FROM pay_codes WHERE pay_code IS NOT NULL AND ote_treament = 'OTE') AS ote
+FROM payslips p JOIN usual u ON p.code = u.code WHERE abs(amount) > 10 * usual_amount"""
+
 PROBABLE_DOUBLE_PAYMENTS_SQL = """WITH made AS (
   SELECT DISTINCT employee_code, payment_made, sgc_amount, payment_ref, CAST(substr(payment_made, 1, 10) AS DATE) AS d
   FROM disbursements WHERE employee_code IS NOT NULL AND sgc_amount > 0

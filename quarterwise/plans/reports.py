@@ -331,6 +331,12 @@ def treatment_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.treatment_breakdown(t.payslips, t.pay_codes)
 
 
+def unusual_amounts(spark: SparkSession, base_dir: str, times: int = audits.UNUSUAL_TIMES) -> DataFrame:
+    """Payslip lines far above the usual amount of their code; usual amounts are checkpointed."""
+    t = _tables(spark, base_dir)
+    return audits.unusual_amounts(t.payslips, t.pay_codes, times)
+
+
 def input_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every payslip line or payment whose date text would not parse, and whether it blocks."""
     t = _tables(spark, base_dir)
@@ -442,6 +448,14 @@ def payment_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     return payments.payment_allocation(t.payslips, t.pay_codes, t.disbursements)
 
 
+def late_payment_interest(
+    spark: SparkSession, base_dir: str, rate: Decimal | str | float = payments.INTEREST_RATE
+) -> DataFrame:
+    """What contributions paid late or still owed cost in interest, per employee and quarter."""
+    t = _tables(spark, base_dir)
+    return payments.late_payment_interest(t.payslips, t.pay_codes, t.disbursements, rate)
+
+
 def probable_double_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments of the same employee and amount as one in the week before, under another reference."""
     return payments.probable_double_payments(_tables(spark, base_dir).disbursements)

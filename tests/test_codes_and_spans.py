@@ -4,8 +4,9 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
+from statistics import median
 
-from quarterwise.operators import codes, payments, spans
+from quarterwise.operators import audits, codes, payments, spans
 from quarterwise.operators import reconcile as rc
 from quarterwise.plans import jobs, reference_sql, reports
 from quarterwise.sources.tables import load_payroll
@@ -100,6 +101,46 @@ def test_refunds_are_made_up_for_first(spark):
     assert {(r["quarter"], r["payment_ref"], r["allocated"]) for r in found} == {("Q1", "a", 50), ("Q1", "c", 10), ("Q1", None, 35)}
 
 
+def test_interest_runs_from_the_last_day_of_the_window(spark):
+    """95 owed for Q1 2024, due on 28 April: 40 in time, 30 ten days late, 25 never paid."""
+    lines = [(1, "A", D(1000), "2024-01-31"), (2, "A", D(1000), "2024-01-31"), (3, "A", D("7.3"), "2024-01-31")]
+    paid = [
+        (1, "2024-04-28T23:59:59", D(40), "a"), (1, "2024-05-08T00:00:00", D(30), "b"), (2, "2024-03-01T00:00:00", D(95), "c"),
+        (None, "2024-08-06T00:00:00", D(1), "d"),
+    ]
+    tables = _payroll(spark, lines, paid)
+    found = {r["employee_code"]: r for r in payments.late_payment_interest(*tables).collect()}
+    assert found.keys() == {1, 3}
+    assert tuple(found[1])[3:] == (55, 25, round(D(30 * 10 + 25 * 100) / 3650, 2))
+    assert found[3]["interest"] == D("0.02")
+    # 10.4025 for 100 days is 0.285 exactly, which goes to the even cent; a little more does not.
+    lines = [(1, "A", D("109.5"), "2024-01-31"), (2, "A", D("109.5001"), "2024-01-31")]
+    close = payments.late_payment_interest(*_payroll(spark, lines, paid[3:]))
+    assert {r["employee_code"]: r["interest"] for r in close.collect()} == {1: D("0.28"), 2: D("0.29")}
+
+
+def test_unusual_amounts_equal_plain_medians(spark):
+    """One code has most lines; the sign of amounts and the order of lines change nothing."""
+    rng = random.Random(8)
+    amounts = [None, D(0), D("0.0001"), *(D(rng.randint(-300, 300)) / 4 for _ in range(40)), D(5000), D(-90000)]
+    lines = [(i, rng.choice(["A", "A", "A", "B", "b ", None]), rng.choice(amounts), None) for i in range(1500)]
+    lines += [(1, "one", D(7), "x")] * 2 + [(1, "pair", D(1), "x"), (1, "pair", D(30), "x"), (1, "nil", D(0), "x")]
+    sizes = {}
+    for _, code, amount, _ in lines:
+        if code is not None and amount:
+            sizes.setdefault(code, []).append(abs(amount))
+    usual = {code: median(found) for code, found in sizes.items()}
+    expected = Counter(
+        (*line, usual[line[1]], line[1] == "A") for line in lines
+        if line[1] in usual and line[2] is not None and abs(line[2]) > 10 * usual[line[1]]
+    )
+    assert len(expected) > 10
+    tables = _payroll(spark, lines, [])[:2]
+    assert_same_rows(rows_of(audits.unusual_amounts(*tables)), expected)
+    turned = tables[0].withColumn("amount", (-tables[0]["amount"] * 2).cast("decimal(18,4)")).orderBy("amount")
+    assert audits.unusual_amounts(turned, tables[1]).count() == sum(expected.values())
+
+
 def test_double_payments_equal_all_pairs(spark):
     rng = random.Random(7)
     first = date(2024, 1, 1)
@@ -133,7 +174,8 @@ def test_empty_tables(spark):
     lines, mappings, paid = _payroll(spark, [], [])
     ledger = rc.reconciliation_ledger(lines, mappings, paid)
     for found in (
-        payments.payment_allocation(lines, mappings, paid), payments.probable_double_payments(paid), codes.pay_code_suggestions(lines, mappings),
+        payments.payment_allocation(lines, mappings, paid), payments.late_payment_interest(lines, mappings, paid),
+        audits.unusual_amounts(lines, mappings), payments.probable_double_payments(paid), codes.pay_code_suggestions(lines, mappings),
         spans.pay_breaks(rc.quarterly_payable(lines, mappings)), spans.report_totals(ledger),
     ):
         assert found.collect() == []

@@ -59,6 +59,8 @@ CASES = {
     "treatment_breakdown": (reports.treatment_breakdown, sql.TREATMENT_BREAKDOWN_SQL),
     "input_validation": (reports.input_validation, sql.INPUT_VALIDATION_SQL),
     "payment_allocation": (reports.payment_allocation, sql.PAYMENT_ALLOCATION_SQL),
+    "late_interest": (reports.late_payment_interest, sql.LATE_PAYMENT_INTEREST_SQL),
+    "unusual_amounts": (reports.unusual_amounts, sql.UNUSUAL_AMOUNTS_SQL),
     "double_payments": (reports.probable_double_payments, sql.PROBABLE_DOUBLE_PAYMENTS_SQL),
     "pay_breaks": (reports.pay_breaks, sql.PAY_BREAKS_SQL),
     "report_totals": (reports.reconciliation_totals, sql.REPORT_TOTALS_SQL),
@@ -73,7 +75,7 @@ LENIENT = {
     "payment_day", "payment_quarter", "payment_year", "payment_window_bounds",
     "in_payment_window", "grace_period_payments", "unknown_pay_codes", "duplicate_pay_codes",
     "repeated_payslip_lines", "repeated_disbursements", "treatment_breakdown",
-    "input_validation", "dropped_null_employee",
+    "input_validation", "dropped_null_employee", "unusual_amounts",
 }
 
 
