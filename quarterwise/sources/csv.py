@@ -1,13 +1,14 @@
 """Reading CSV folders back by header name, with declared types.
 
-Part files may order their columns differently.  The header line of each
-file is read first (one short Spark job over the first split of each
-file); files are then grouped by header and each group is read with a
-schema in its own column order, so columns bind by name, never by
-position.  Every value is read as text and cast afterwards, so codes like
-``007`` stay text and ``NA`` is not taken for null.  An empty unquoted
-field is null and a quoted ``""`` is empty text, as the CSV sink writes
-them.
+Part files may order their columns differently.  One pass over the lines
+finds each file's header and whether any of its values holds a line break.
+Files are then grouped by both, and each group is read with a schema in its
+own column order, so columns bind by name, never by position.  Only files
+with line breaks in values are read whole; Spark splits all others.
+
+Every value is read as text and cast afterwards, so codes like ``007`` stay
+text and ``NA`` is not taken for null.  An empty unquoted field is null and a
+quoted ``""`` is empty text, as the CSV sink writes them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import csv as pycsv
 import io
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwise.sinks.csv import CSV_OPTIONS
@@ -45,17 +46,27 @@ def _parse_header(line: str) -> list[str]:
     return next(pycsv.reader(io.StringIO(line), quotechar='"', doublequote=True))
 
 
-def file_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Header names of every CSV part file in ``folder``, by file path."""
-    lines = (
+def _part_of_a_record(line: Column) -> Column:
+    """True if ``line`` may not be a whole record: a quote stays open in it, or it is blank.
+
+    Doubled quotes go first, then every quoted value from its comma to the next;
+    a quote left over belongs to a value that goes on in another line.
+    """
+    rest = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), r'(^|,)"[^"]*+"(?=,|\z)', "")
+    return rest.contains('"') | line.rlike(r"^[\x00-\x20]*\z")
+
+
+def file_headers(spark: SparkSession, folder: str) -> dict[str, tuple[list[str], bool]]:
+    """Header names of every CSV part file in ``folder``, by file path, and whether its records span lines."""
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    files = (
         spark.read.text(folder)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("i"))
+        .select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
         .groupBy("file")
-        .agg(F.min_by("value", "i").alias("header"))
+        .agg(F.min_by("value", "place").alias("header"), F.bool_or(_part_of_a_record(F.col("value"))).alias("spans"))
         .collect()
     )
-    return {r["file"]: _parse_header(r["header"]) for r in lines if r["header"] is not None}
+    return {r["file"]: (_parse_header(r["header"]), r["spans"]) for r in files if r["header"] is not None}
 
 
 def read_csv_by_header(
@@ -68,18 +79,18 @@ def read_csv_by_header(
     """
     headers = file_headers(spark, folder)
     names = [n for n, _ in schema]
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path, header in headers.items():
+    groups: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    for path, (header, spans) in headers.items():
         missing = [n for n in names if n not in _unique(header)]
         if missing:
             raise MissingColumnsError(f"{path} lacks columns {missing}; has {header}")
-        groups.setdefault(tuple(header), []).append(path)
+        groups.setdefault((tuple(header), spans), []).append(path)
     out = None
-    for header, files in sorted(groups.items()):
+    for (header, spans), files in sorted(groups.items()):
         text_schema = ", ".join(f"`{h}` string" for h in _unique(header))
         part = (
             spark.read.options(**CSV_OPTIONS)
-            .option("multiLine", "true")
+            .option("multiLine", spans)
             .option("mode", "FAILFAST")
             .option("enforceSchema", "true")
             .option("nullValue", _NULL_FIELD)
@@ -103,7 +114,7 @@ def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
     the same columns, in any order.
     """
     headers = file_headers(spark, folder)
-    names = _unique(headers[min(headers)]) if headers else []
+    names = _unique(headers[min(headers)][0]) if headers else []
     rows = read_csv_by_header(spark, folder, tuple((n, "string") for n in names))
     if not names:
         return rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import shutil
 import uuid
 from collections import Counter
@@ -18,7 +19,7 @@ from quarterwise.sinks import csv as csv_sink
 from quarterwise.sinks import publish
 from quarterwise.sinks import tables as table_sink
 from quarterwise.sinks import workbook as workbook_sink
-from quarterwise.sources.csv import PAYSLIPS_CSV_SCHEMA, read_csv_by_header
+from quarterwise.sources.csv import PAYSLIPS_CSV_SCHEMA, file_headers, read_csv_by_header
 from quarterwise.sources.tables import MissingColumnsError, load_payroll
 from tests.helpers import assert_same_rows, rows_of
 
@@ -50,6 +51,32 @@ def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
     assert rows_of(back) == Counter(AWKWARD)
 
 
+def test_csv_files_of_any_text_read_back_equal(spark, scratch_dir):
+    """Many small files, so that each mix of quotes, commas and line breaks decides how its own file is read."""
+    rng = random.Random(4)
+    texts = [("".join(rng.choice('"",,\n a\u0085\u2028') for _ in range(rng.randint(0, 6))), rng.choice([None, "b", '"'])) for _ in range(600)]
+    df = spark.createDataFrame(texts, "a string, b string")
+    for columns in (["a", "b"], ["b", "a"]):
+        folder = os.path.join(scratch_dir, "".join(columns))
+        csv_sink.write_csv_folder(df.select(*columns).repartition(120), folder)
+        assert rows_of(read_csv_by_header(spark, folder, (("a", "string"), ("b", "string")))) == Counter(texts)
+        assert len({spans for _, spans in file_headers(spark, folder).values()}) == 2
+
+
+def test_csv_file_without_line_breaks_is_split(spark, scratch_dir):
+    rows = [(i, 'say "hi", ok') for i in range(20_000)]
+    folder = os.path.join(scratch_dir, "one-file")
+    csv_sink.write_csv_folder(spark.createDataFrame(rows, "n long, t string").coalesce(1), folder)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        back = read_csv_by_header(spark, folder, (("n", "bigint"), ("t", "string")))
+        assert back.select(F.spark_partition_id()).distinct().count() > 2
+        assert rows_of(back) == Counter(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_csv_files_with_different_column_orders_bind_by_name(spark, scratch_dir):
     df = spark.createDataFrame(AWKWARD[:3], PAYSLIPS)
     folder = os.path.join(scratch_dir, "mixed")
