@@ -12,7 +12,7 @@ rows, and keys stay unique because the merge groups by key.
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ LEDGER_COLUMNS = ["employee_code", "quarter", "total_ote", "total_super_payable"
 REPORT_TABLE_COLUMNS = [
     "employee_code", "quarter", "total_ote", "total_super_payable", "total_disbursed", "variance", "year"
 ]
+#: Partitions of each year in tables that streams keep current, so that a small batch rewrites little.
+EMPLOYEE_PARTS = 16
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -137,19 +139,23 @@ def upsert(
 def replace_keys(updates: DataFrame, table: str, columns: list[str]) -> None:
     """Store ``updates`` in ``table``, replacing the rows of the keys they carry.
 
-    Rows of other keys in the touched years stay as they were, and other
-    years are not rewritten.  The merged years are checkpointed before
-    the overwrite, since the table is read to build them.
+    The first call makes the table.  ``columns`` end with the year.  Each year is stored in ``EMPLOYEE_PARTS``
+    partitions by employee, and only those with an updated key are rewritten.
+    They are checkpointed before the overwrite, since the table is read to
+    build them.
     """
-    spark = updates.sparkSession
+    spark, parts = updates.sparkSession, ("year", "employee_part")
+    part = F.pmod(F.xxhash64("employee_code"), F.lit(EMPLOYEE_PARTS)).cast("int")
+    updates, columns = updates.withColumn("employee_part", part), [*columns, "employee_part"]
     if not spark.catalog.tableExists(table):
-        overwrite_partitions(updates, table, columns)
+        overwrite_partitions(updates, table, columns, parts)
         return
-    years = [r[0] for r in updates.select("year").distinct().collect()]
-    if not years:
+    touched = updates.groupBy("year").agg(F.collect_set("employee_part").alias("parts")).collect()
+    if not touched:
         return
-    stored, keys = spark.table(table).where(F.col("year").isin(years)), updates.select(*rc.KEY)
+    rewritten = reduce(or_, ((F.col("year") == r["year"]) & F.col("employee_part").isin(r["parts"]) for r in touched))
+    stored, keys = spark.table(table).where(rewritten), updates.select(*rc.KEY)
     kept = stored.join(keys, reduce(and_, (stored[c].eqNullSafe(keys[c]) for c in rc.KEY)), "left_anti")
     merged = kept.select(*columns).unionByName(updates.select(*columns))
     ensure_checkpoint_dir(spark)
-    overwrite_partitions(merged.checkpoint(eager=True), table, columns)
+    overwrite_partitions(merged.checkpoint(eager=True), table, columns, parts)

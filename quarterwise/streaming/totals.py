@@ -5,7 +5,7 @@ are a static table joined to the stream.  A streaming aggregation keeps
 the exact running sums per employee and quarter in Spark's state store,
 and each micro-batch emits the keys it changed (update mode).
 ``foreachBatch`` writes those rows into a catalog table partitioned by
-year, replacing the changed keys only.
+year and part of the employees, replacing the changed keys only.
 
 There is no watermark: back pay and late payments may arrive for any
 past period and must still count, so state holds one row per employee
@@ -38,7 +38,7 @@ DISBURSED_COLUMNS = ["employee_code", "quarter", "total_disbursed", "year"]
 
 
 # Files one micro-batch takes at most.  Each batch rewrites the stored
-# years it touches, so batches should be few and large, not one per file.
+# partitions it touches, so batches should be few and large, not one per file.
 FILES_PER_BATCH = 1000
 
 

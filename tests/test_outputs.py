@@ -290,3 +290,26 @@ def test_bad_dates_fail_without_an_employee_too(spark):
 def test_payment_time_with_a_line_break_is_invalid(spark):
     row = spark.sql("SELECT '2023-01-30T00:00:00\\n' AS t").select(periods.parse_payment_time("t"), periods.payment_time_is_valid("t"))
     assert tuple(row.first()) == (None, False)
+
+
+def test_replaced_keys_leave_other_partitions_alone(spark):
+    """A batch with one employee rewrites that employee's partition of that year and no other file."""
+    table, columns = f"replaced_{uuid.uuid4().hex[:12]}", ["employee_code", "quarter", "paid", "year"]
+    kinds = "employee_code long, quarter string, paid long, year long"
+    rows = {(e, q, y): 1 for e in [None, *range(60)] for q in ("Q1", "Q2") for y in (2023, 2024)}
+
+    def files():
+        return {r[0] for r in spark.table(table).select("_metadata.file_path").distinct().collect()}
+
+    def store(changed):
+        rows.update(changed)
+        table_sink.replace_keys(spark.createDataFrame([(e, q, n, y) for (e, q, y), n in changed.items()], kinds), table, columns)
+        spark.catalog.refreshTable(table)
+        assert rows_of(spark.table(table).select(*columns)) == Counter((e, q, n, y) for (e, q, y), n in rows.items())
+
+    store(dict(rows))
+    before = files()
+    store({(7, "Q1", 2024): 5, (7, "Q3", 2024): 6})
+    assert len(before - files()) == 1
+    store({(None, "Q1", 2023): 2, (7, "Q1", 2025): 3})
+    store({})
