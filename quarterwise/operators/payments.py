@@ -140,38 +140,52 @@ def probable_double_payments(disbursements: DataFrame, days: int = DOUBLE_PAYMEN
     Rows equal in every column are one payment, and a missing reference differs
     from every other.  Each payment is looked at in its own span of ``days`` days
     and stands by in the next, so a group holds two spans, not all payments of an
-    employee.  Every window frame only grows, so its cost is that of sorting.
+    employee.  Every window frame only grows, so its cost is that of sorting, and
+    windows in the same direction share one sort.  Payments with no other near
+    them leave after the first.
     """
     made = rc.tag_payment_period(disbursements).where(with_employee()).where("sgc_amount > 0").select(
         "employee_code", "payment_made", "sgc_amount", "payment_ref",
         F.unix_date(periods.payment_day("payment_made")).alias("day"),
-    ).distinct()
+    )
     own = F.floor(F.col("day") / days).cast("int")
     spans = made.withColumn("own", own).withColumn("span", F.explode(F.array("own", F.col("own") + 1)))
     group = ["employee_code", "sgc_amount", "span"]
-    ref, order = F.col("payment_ref"), [F.col("payment_made"), F.col("payment_ref").asc_nulls_first()]
-
-    def earlier(*key: str) -> Column:
-        """Payments of the same ``key`` before this one that are not too old."""
-        rows = Window.partitionBy(*group, *key)
-        too_old = F.count(F.lit(1)).over(rows.orderBy("day").rangeBetween(Window.unboundedPreceding, -days - 1))
-        return F.row_number().over(rows.orderBy(*order)) - 1 - too_old
+    ref, order = F.col("payment_ref"), [F.col("day"), F.col("payment_made"), F.col("payment_ref").asc_nulls_first()]
+    in_group, in_ref = Window.partitionBy(*group), Window.partitionBy(*group, "payment_ref")
+    too_old = F.count(F.lit(1))
+
+    # Equal rows stand side by side.
+    last_made, last_ref = (F.lag(c).over(in_group.orderBy(*order)) for c in ("payment_made", "payment_ref"))
+    spans = spans.withColumns({"last_made": last_made, "last_ref": last_ref}).where(
+        "not (payment_made <=> last_made and payment_ref <=> last_ref)"
+    ).drop("last_made", "last_ref")
+    spans = spans.withColumns({
+        "place": F.row_number().over(in_group.orderBy(*order)),
+        "next": F.lead(F.struct("payment_made", "payment_ref", "day")).over(in_group.orderBy(*order)),
+    }).withColumn("too_old", too_old.over(in_group.orderBy("day").rangeBetween(Window.unboundedPreceding, -days - 1)))
+    spans = spans.withColumn("earlier", F.col("place") - 1 - F.col("too_old")).where(
+        (F.col("earlier") > 0) | (F.col("next.day") - F.col("day") <= days)
+    )
 
     # The next payment under another reference, found from the last payment back.
-    in_group = Window.partitionBy(*group)
-    following = F.lead(F.struct("payment_made", "payment_ref")).over(in_group.orderBy(*order))
-    spans = spans.withColumn("next", following)
     changes = F.when(~F.coalesce(F.col("next.payment_ref") == ref, F.lit(False)), F.col("next.payment_made"))
-    back = in_group.orderBy(F.col("payment_made").desc(), F.col("payment_ref").desc_nulls_last()).rowsBetween(*_SO_FAR)
-    spans = spans.withColumn("changes", changes).withColumn("other_made", F.last("changes", ignorenulls=True).over(back))
+    back = in_group.orderBy(F.desc("day"), F.desc("payment_made"), ref.desc_nulls_last())
+    spans = spans.withColumn("changes", changes).withColumn(
+        "other_made", F.last("changes", ignorenulls=True).over(back.rowsBetween(*_SO_FAR))
+    )
     # From the newest day back to the oldest that still counts: the smallest is the first of them.
     recent = in_group.orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, days)
-    same_ref = F.when(ref.isNull(), 0).otherwise(earlier("payment_ref"))
-    found = spans.select(
-        "employee_code", "payment_made", "sgc_amount", "payment_ref", (F.col("own") == F.col("span")).alias("here"),
-        (earlier() - same_ref).cast("bigint").alias("earlier_payments"),
-        F.min(F.struct("payment_made", "payment_ref", "other_made")).over(recent).alias("first"),
-    ).where("here and earlier_payments > 0")
+    spans = spans.withColumn("first", F.min(F.struct("payment_made", "payment_ref", "other_made")).over(recent))
+
+    # Those under the same reference don't count.
+    spans = spans.withColumn("place", F.row_number().over(in_ref.orderBy("day", "payment_made"))).withColumn(
+        "too_old", too_old.over(in_ref.orderBy("day").rangeBetween(Window.unboundedPreceding, -days - 1))
+    )
+    same_ref = F.when(ref.isNull(), 0).otherwise(F.col("place") - 1 - F.col("too_old"))
+    found = spans.where("own = span").withColumn("earlier_payments", (F.col("earlier") - same_ref).cast("bigint")).where(
+        "earlier_payments > 0"
+    )
     first_made = F.when(F.col("first.payment_ref") == ref, F.col("first.other_made")).otherwise(F.col("first.payment_made"))
     return found.select(
         "employee_code", "payment_made", "sgc_amount", "payment_ref", "earlier_payments", first_made.alias("first_made")

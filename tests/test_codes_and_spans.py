@@ -162,6 +162,13 @@ def test_double_payments_equal_all_pairs(spark):
     assert_same_rows(rows_of(payments.probable_double_payments(_payroll(spark, [], paid)[2])), expected)
 
 
+def test_double_payments_sort_once_per_order(spark, capsys):
+    """A task keeps the rows of all its sorts at once: forwards, backwards and by reference are enough."""
+    payments.probable_double_payments(_payroll(spark, [], [])[2]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count(" Sort [") == 3 and "Aggregate" not in plan
+
+
 def test_spans_are_within_two_percent(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     exact = {tuple(r[:4]): r[4] for r in duck(base).sql(reference_sql.EMPLOYEES_BY_SPAN_SQL).fetchall()}
