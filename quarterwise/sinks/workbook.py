@@ -60,7 +60,7 @@ def _writer(folder: str, columns: list[str]):
                 nonlocal count
                 for r in group:
                     count += 1
-                    yield [None if pd.isna(v) else v for v in r[2:]]
+                    yield [None if v is None or v is pd.NA or v != v else v for v in r[2:]]
 
             with fs.open_output_stream(tmp) as f:
                 xlsx.write_sheet(f, SHEET_NAME, columns, cells(), MONEY_COLUMNS)
@@ -89,6 +89,6 @@ def write_report_workbooks(
     ordered = (
         positioned.repartition("year", "_part")
         .sortWithinPartitions("year", "_part", *order)
-        .select("year", "_part", *columns)
+        .select("year", "_part", *(F.col(c).cast("string").alias(c) if c in MONEY_COLUMNS else c for c in columns))
     )
     return ordered.mapInPandas(_writer(folder, list(columns)), WRITTEN_SCHEMA).collect()

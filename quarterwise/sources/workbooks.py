@@ -10,7 +10,8 @@ are cast to declared types, and the three payroll sheets become the
 reconciliation scoped by ``path``.
 
 Workbooks are spread over tasks by size before decoding, so a task holds
-about ``TARGET_PARTITION_BYTES`` of files whatever the number of uploads.
+about ``TARGET_PARTITION_BYTES`` of files whatever the number of uploads,
+and a large workbook mostly has a task of its own.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ SHEET_COLUMNS = {
     DISBURSEMENTS_SHEET: ("employee_code", "payment_made", "sgc_amount"),
 }
 
-# Compressed workbook bytes per decoding task.
-TARGET_PARTITION_BYTES = 64 * 1024 * 1024
+# Compressed workbook bytes per decoding task; a megabyte takes seconds to decode.
+TARGET_PARTITION_BYTES = 2 * 1024 * 1024
 
 # Rows of a workbook held in memory at once.
 ROWS_AT_ONCE = 20_000

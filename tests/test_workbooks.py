@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarterwise.plans import jobs
 from quarterwise.sources import workbooks as wb
+from quarterwise.sources import xlsx
 from tests import brute
 from tests.helpers import assert_same_rows, rows_of
 
@@ -234,3 +235,41 @@ def test_awkward_workbooks_reconcile_exactly(spark, scratch_dir):
     assert staged.count() == 2 and "line break" in staged.columns
     again = jobs.reconcile_workbooks(spark, files.limit(0), out, mode="skip", employee_type="string")
     assert_same_rows(rows_of(again), rows_of(report))
+
+
+def test_large_workbooks_are_decoded_by_several_tasks(spark):
+    files = spark.createDataFrame([(f"report_{i}.xlsx", 8 << 20) for i in range(6)], "path string, length bigint")
+    assert wb.spread_by_size(files).rdd.getNumPartitions() >= 6
+
+
+def _sheet_rows(xml: str) -> list:
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w") as z:
+        z.writestr("sheet.xml", xml)
+    with zipfile.ZipFile(file) as z:
+        return list(xlsx.iter_sheet_rows(z, "sheet.xml", ["shared"], {2}))
+
+
+def test_rows_are_the_same_whichever_way_a_sheet_is_read(monkeypatch):
+    rows = (
+        '<row r="1"><c r="A1" t="inlineStr"><is><t>end</t></is></c><c r="B1" t="s"><v>0</v></c></row>\n'
+        '<row r="2" spans="1:4"><c r="A2" s="2"><v>45000.5</v></c><c r="D2" s="1"><v>-0.00</v></c></row>'
+        '<row r="4"/><row><c><v>007</v></c><c t="b"><v>1</v></c><c t="str"><f>A1</f><v>a&amp;b</v></c></row>'
+        '<row r="9"><c r="A9" t="inlineStr"><is><t xml:space="preserve"> é </t></is></c><c r="B9"><v>12.50</v></c>'
+        '<c r="C9" t="inlineStr"><is><t></t></is></c><c r="D9"><v>1E-3</v></c><c r="E9"><v></v></c></row>'
+        '<row r="10"></row><row r="11"><c r="A11"><v>12345678901234567890</v></c></row><row r="12"/>'
+    )
+    expected = [
+        (1, ["end", "shared"]), (2, ["2023-03-15", None, None, "0"]), (5, ["7", "TRUE", "a&b"]), (9, [" é ", "12.5", "", "0.001"]),
+        (11, ["12345678901234567000"]),
+    ]
+    sheet = f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData><pageMargins left="1"/></worksheet>'
+    prefixed = sheet.replace("</", "</x:").replace("<", "<x:").replace("<x:/x:", "</x:").replace("xmlns=", "xmlns:x=")
+    commented = sheet.replace("</sheetData>", "<!-- </row> --></sheetData>")
+    for chunk in (1 << 20, 150):
+        monkeypatch.setattr(xlsx, "_CHUNK", chunk)
+        for xml in (sheet, f'<?xml version="1.0" encoding="UTF-8"?>\n{sheet}', prefixed, commented):
+            assert _sheet_rows(xml) == expected
+        for damaged in (sheet[:-20], sheet.replace("</sheetData>", ""), sheet.replace("</c></row>", "</row>", 1)):
+            with pytest.raises(xlsx.ET.ParseError):
+                _sheet_rows(damaged)
